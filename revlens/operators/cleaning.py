@@ -132,3 +132,75 @@ def cross_export_dedup(current: DataFrame, archive: DataFrame) -> DataFrame:
                  F.count_if(F.col("_source") == "archive").alias("archive_rows"))
             .select(*REVIEW_IDENTITY[:5], sentiment_label("rating").alias("sentiment"),
                     "current_rows", "archive_rows"))
+
+
+# Reference SQL (DuckDB dialect) for the cleaning rules. `PARSED_EXPORT_SQL`
+# types and trims the export; `REVIEWS_SQL` is R.
+
+_RATING_TEXT = "trim(reviews_rating, ' ')"
+_DATE_TEXT = "trim(reviews_date, ' ')"
+
+PARSED_EXPORT_SQL = rf"""
+SELECT *,
+  trim(coalesce(reviews_text, ''), ' ') AS review_text,
+  trim(coalesce(reviews_title, ''), ' ') AS review_title,
+  trim(coalesce(name, ''), ' ') AS product,
+  trim(coalesce(brand, ''), ' ') AS brand_t,
+  trim(coalesce(primary_categories, ''), ' ') AS category,
+  CASE WHEN regexp_full_match({_RATING_TEXT}, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+       THEN TRY_CAST({_RATING_TEXT} AS DOUBLE) END AS rating,
+  CASE WHEN NOT regexp_full_match({_DATE_TEXT},
+         '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([T ][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\.[0-9]{{1,9}})?)?(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)?)?')
+         THEN NULL
+       WHEN regexp_matches({_DATE_TEXT}, '[T ][0-9:.]+(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)$')
+         THEN CAST(timezone('UTC', TRY_CAST({_DATE_TEXT} AS TIMESTAMPTZ)) AS DATE)
+       ELSE CAST(TRY_CAST({_DATE_TEXT} AS TIMESTAMP) AS DATE) END AS review_date
+FROM review_export
+"""
+
+_VALID_SQL = ("length(review_text) > 0 AND rating IN (1, 2, 3, 4, 5) AND review_date IS NOT NULL "
+              "AND length(product) > 0")
+
+REVIEWS_SQL = f"""
+SELECT id, reviews_username AS username, product, brand_t AS brand, category, rating, review_date,
+       review_title, review_text,
+       CASE WHEN rating IN (1, 2) THEN 'Negative' WHEN rating = 3 THEN 'Neutral' ELSE 'Positive' END AS sentiment,
+       sha256(concat_ws('||', id, product, review_title, review_text, CAST(rating AS VARCHAR),
+                        CAST(review_date AS VARCHAR))) AS review_id
+FROM (SELECT DISTINCT id, reviews_id, name, brand_t, categories, primary_categories, reviews_date,
+             reviews_rating, reviews_title, reviews_text, reviews_num_helpful, reviews_do_recommend,
+             reviews_did_purchase, reviews_username, product, category, rating, review_date, review_title,
+             review_text
+      FROM ({PARSED_EXPORT_SQL}) WHERE {_VALID_SQL})
+"""
+
+CLEANING_REJECTS_SQL = f"""
+SELECT id, reviews_rating AS raw_rating, reviews_date AS raw_date,
+       list_filter([CASE WHEN length(review_text) = 0 THEN 'empty_text' END,
+                    CASE WHEN rating IS NULL OR rating NOT IN (1, 2, 3, 4, 5) THEN 'bad_rating' END,
+                    CASE WHEN review_date IS NULL THEN 'bad_date' END,
+                    CASE WHEN length(product) = 0 THEN 'empty_product' END], lambda x: x IS NOT NULL) AS reasons
+FROM ({PARSED_EXPORT_SQL}) WHERE NOT coalesce(({_VALID_SQL}), false)
+"""
+
+REVIEW_KEY_TWINS_SQL = f"""
+SELECT review_id, count(*)::BIGINT AS rows, count(DISTINCT username)::BIGINT AS usernames,
+       count(DISTINCT product)::BIGINT AS products
+FROM ({REVIEWS_SQL}) GROUP BY review_id HAVING count(*) >= 2
+"""
+
+REVIEW_INGEST_SQL = REVIEWS_SQL
+
+CROSS_EXPORT_DEDUP_SQL = f"""
+WITH cur AS (SELECT product, review_title, review_text, rating, review_date
+             FROM ({PARSED_EXPORT_SQL}) WHERE {_VALID_SQL}),
+arc AS (SELECT product, review_title, review_text, rating, review_date
+        FROM ({PARSED_EXPORT_SQL.replace("primary_categories", "NULL").replace("FROM review_export",
+                                                                            "FROM review_export_archive")})
+        WHERE {_VALID_SQL}),
+u AS (SELECT *, 'current' AS src FROM cur UNION ALL SELECT *, 'archive' FROM arc)
+SELECT product, review_title, review_text, rating, review_date,
+       CASE WHEN rating IN (1, 2) THEN 'Negative' WHEN rating = 3 THEN 'Neutral' ELSE 'Positive' END AS sentiment,
+       count_if(src = 'current')::BIGINT AS current_rows, count_if(src = 'archive')::BIGINT AS archive_rows
+FROM u GROUP BY product, review_title, review_text, rating, review_date
+"""
