@@ -42,14 +42,16 @@ NEGATION_WORDS = ("no", "not", "nor", "never", "none", "neither", "cannot")
 
 STOP_WORDS = tuple(w for w in ENGLISH_STOP_WORDS if w not in NEGATION_WORDS)
 
+# Unicode white space, listed explicitly so the class means the same in every
+# regex engine: tab to carriage return, the separators U+001C..U+001F, space,
+# next line, no-break space, ogham space, U+2000..U+200A, line and paragraph
+# separators, narrow no-break space, medium math space and ideographic space.
+WHITE_SPACE_CLASS = (r"\t\n\x{0b}\x{0c}\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+                     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}")
 # A URL starts with http://, https:// or www. and runs to the next white space.
-# Java's \s lacks the four ASCII separators U+001C..U+001F that Unicode (and
-# Python's str.split) treat as white space, so they are added explicitly.
-_NON_SPACE = r"[^\s\x{1c}-\x{1f}]"
-URL_PATTERN = rf"(?U)(?:https?://|www\.){_NON_SPACE}+"
+URL_PATTERN = rf"(?:https?://|www\.)[^{WHITE_SPACE_CLASS}]+"
 NON_ALNUM_RUN = r"[^a-z0-9]+"
-# Any Unicode white space character, for blank-input checks.
-BLANK_PATTERN = r"(?U)^[\s\x{1c}-\x{1f}]*$"
+BLANK_PATTERN = rf"^[{WHITE_SPACE_CLASS}]*$"
 
 
 def _col(c) -> Column:
@@ -106,3 +108,20 @@ def is_blank(c) -> Column:
     """True for null, empty or white-space-only text (any Unicode white space)."""
     col = _col(c)
     return col.isNull() | col.rlike(BLANK_PATTERN)
+
+
+def model_text_sql(title_sql: str, body_sql: str) -> str:
+    """The model-text rule as a DuckDB expression, for reference SQL in tests."""
+    stop = ", ".join(f"'{w}'" for w in STOP_WORDS)
+    joined = f"lower(coalesce({title_sql}, '') || ' ' || coalesce({body_sql}, ''))"
+    no_urls = f"regexp_replace({joined}, '{URL_PATTERN}', ' ', 'g')"
+    cleaned = f"trim(regexp_replace({no_urls}, '{NON_ALNUM_RUN}', ' ', 'g'))"
+    return (f"array_to_string(list_filter(string_split({cleaned}, ' '), "
+            f"lambda w: w <> '' AND NOT list_contains([{stop}], w)), ' ')")
+
+
+def terms_sql(text_sql: str) -> str:
+    """Unigrams then bigrams of a model text as a DuckDB list expression."""
+    tokens = f"list_filter(string_split({text_sql}, ' '), lambda w: length(w) >= 2)"
+    return (f"(SELECT toks || list_transform(range(1, len(toks)), lambda i: toks[i] || ' ' || toks[i + 1]) "
+            f"FROM (SELECT {tokens} AS toks))")

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.operators import cleaning, summaries
+from revlens.operators import cleaning, profiling, summaries
 from revlens.session import new_work_dir
 from revlens.sources.sinks import write_table
 from revlens.sources.tables import review_export, review_export_archive
@@ -63,3 +63,23 @@ def monthly_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rating_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.rating_pivot(cleaned_reviews(spark, tables_dir))
+
+
+def profile_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.profile_missing(review_export(spark, tables_dir))
+
+
+def profile_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.profile_cardinality(review_export(spark, tables_dir))
+
+
+def profile_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.profile_duplicates(review_export(spark, tables_dir))
+
+
+def profile_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.profile_repeated_text(review_export(spark, tables_dir))
+
+
+def profile_cardinality_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.profile_cardinality_approx(review_export(spark, tables_dir))

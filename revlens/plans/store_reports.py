@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.operators import reports
+from revlens.operators import products, reports, terms
 from revlens.sources.tables import review_predictions
 
 
@@ -79,3 +79,43 @@ def most_positive_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trend_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.trend_change(review_predictions(spark, tables_dir))
+
+
+def review_model_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return terms.review_model_text(review_predictions(spark, tables_dir))
+
+
+def review_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return terms.review_terms(review_predictions(spark, tables_dir))
+
+
+def negative_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return terms.negative_terms(review_predictions(spark, tables_dir))
+
+
+def negative_terms_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return terms.negative_terms_approx(review_predictions(spark, tables_dir))
+
+
+def product_negative_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return terms.product_negative_terms(review_predictions(spark, tables_dir))
+
+
+def product_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.product_list(review_predictions(spark, tables_dir))
+
+
+def product_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.product_metadata(review_predictions(spark, tables_dir))
+
+
+def product_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.product_labels(review_predictions(spark, tables_dir))
+
+
+def product_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.product_sentiment(review_predictions(spark, tables_dir))
+
+
+def recent_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.recent_reviews(review_predictions(spark, tables_dir))

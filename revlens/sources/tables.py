@@ -16,6 +16,14 @@ REVIEW_PREDICTIONS = "review_predictions"
 PREDICTION_UPDATES = "prediction_updates"
 SCORING_REQUESTS = "scoring_requests"
 
+# The 24 text columns of the raw export, header names in lower-case snake case.
+EXPORT_COLUMNS = (
+    "id", "date_added", "date_updated", "name", "asins", "brand", "categories", "primary_categories",
+    "image_urls", "keys", "manufacturer", "manufacturer_number", "reviews_date", "reviews_date_seen",
+    "reviews_did_purchase", "reviews_do_recommend", "reviews_id", "reviews_num_helpful", "reviews_rating",
+    "reviews_source_urls", "reviews_text", "reviews_title", "reviews_username", "source_urls",
+)
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
