@@ -204,3 +204,9 @@ SELECT product, review_title, review_text, rating, review_date,
        count_if(src = 'current')::BIGINT AS current_rows, count_if(src = 'archive')::BIGINT AS archive_rows
 FROM u GROUP BY product, review_title, review_text, rating, review_date
 """
+
+MONTHLY_SENTIMENT_COUNTS_SQL = f"""
+WITH reviews AS ({REVIEWS_SQL})
+SELECT strftime(review_date, '%Y-%m') AS month, sentiment, count(*)::BIGINT AS review_count
+FROM reviews GROUP BY 1, 2
+"""
