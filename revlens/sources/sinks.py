@@ -25,14 +25,21 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> None:
     """Headed CSV; quotes inside fields are doubled so the files read back unchanged."""
     (df.write.mode("errorifexists")
-     .options(header=True, quote='"', escape='"', escapeQuotes=True, nullValue="", emptyValue='""')
+     .options(header=True, quote='"', escape='"', escapeQuotes=True, nullValue="", emptyValue='""',
+              ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
      .csv(path))
 
 
 def read_csv(spark, path: str, schema) -> DataFrame:
-    """Read a headed CSV written by `write_csv` with an explicit schema (no inference)."""
+    """Read a headed CSV written by `write_csv` with an explicit schema (no inference).
+
+    An unquoted empty field reads as null and a quoted one ("") as an empty string;
+    the null marker is set to a character that never occurs so that the two stay
+    distinct.
+    """
     return (spark.read.schema(schema)
-            .options(header=True, quote='"', escape='"', multiLine=True, nullValue="", emptyValue="")
+            .options(header=True, quote='"', escape='"', multiLine=True, nullValue="\u0000", emptyValue="",
+                     ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
             .csv(path))
 
 
