@@ -41,6 +41,14 @@ def review_terms(store: DataFrame) -> DataFrame:
             .groupBy("review_id", "term").agg(F.count(F.lit(1)).alias("occurrences")))
 
 
+def negative_reviews(store: DataFrame, product: str | None = None) -> DataFrame:
+    """(product, review_id, review_text) of Negative reviews with a body, for all products or one."""
+    cond = (F.col("sentiment") == "Negative") & F.col("review_text").isNotNull()
+    if product is not None:
+        cond = cond & (F.col("product") == F.lit(product))
+    return store.where(cond).select("product", "review_id", "review_text")
+
+
 def negative_texts(store: DataFrame) -> DataFrame:
     """Bodies of stored Negative reviews, skipping null and empty ones, as body-only model text."""
     texts = store.where((F.col("sentiment") == "Negative") & F.col("review_text").isNotNull()
@@ -189,3 +197,8 @@ SELECT * FROM (
   WHERE df >= CASE WHEN stats.texts >= 2 THEN 2 ELSE 1 END)
 WHERE rank <= 15
 """
+
+NEGATIVE_REVIEWS_SQL = """
+SELECT product, review_id, review_text FROM review_predictions
+WHERE sentiment = 'Negative' AND review_text IS NOT NULL
+"""

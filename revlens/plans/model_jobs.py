@@ -237,3 +237,8 @@ def confusion_all_scored_rows(run: FittedRun) -> DataFrame:
     pairs = run.split.join(_predictions(run), "review_id").select(
         F.col("sentiment").alias("actual"), F.col("predicted_sentiment").alias("predicted"))
     return evaluation.confusion(pairs)
+
+
+def confusion_scored_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion counts over every row of R (training and held-out) after a training run."""
+    return confusion_all_scored_rows(fit(spark, tables_dir))

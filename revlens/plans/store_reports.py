@@ -119,3 +119,7 @@ def product_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recent_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.recent_reviews(review_predictions(spark, tables_dir))
+
+
+def negative_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return terms.negative_reviews(review_predictions(spark, tables_dir))
