@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.parsing import LABELS
 from revlens.functions.text import model_text
+from revlens.operators.ranking import with_rank
 from revlens.operators.terms import with_terms
 
 SEED = 42
@@ -54,11 +55,14 @@ def test_quotas(counts: dict[str, int]) -> dict[str, int]:
 def stratified_split(reviews: DataFrame, seed: int = SEED) -> DataFrame:
     """Add `split` ('train' or 'test') to every row: an exact per-label quota of test rows.
 
-    Each row gets a seeded 64-bit hash of its content; a label's test rows are
-    its rows with the smallest hashes. Instead of ranking a whole label in one
-    task, rows are counted per (label, hash bucket), a running count over the
-    small bucket table finds the one bucket per label that straddles the quota,
-    and only that bucket's rows are ranked. The result depends only on the rows
+    Each row gets a seeded 64-bit hash of its content; a label's test rows are its
+    rows with the smallest hashes (read as unsigned). Instead of ranking a whole
+    label in one task, rows are counted per (label, hash bucket) and a running
+    count over that small table finds the one bucket per label that straddles the
+    quota. Rows outside it are decided by their bucket alone. Inside it, rows are
+    counted per hash (identical rows share one), so only one group of identical
+    rows per label can straddle the quota, and only that group's rows are
+    numbered, with the distributed ranker. The result depends only on the rows
     and the seed, not on partitioning. `reviews` should be a materialised table,
     since it is read more than once.
     """
@@ -68,8 +72,8 @@ def stratified_split(reviews: DataFrame, seed: int = SEED) -> DataFrame:
     n = sum(counts.values())
     bits = max(0, min(24, math.ceil(math.log2(max(n / _ROWS_PER_BUCKET, 1)))))
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in reviews.columns])
-    # Rows are ordered by the hash read as unsigned: flipping the sign bit makes the
-    # signed order of `_h` equal that, and buckets are its leading bits.
+    # Flipping the sign bit makes the signed order of `_h` the unsigned order of
+    # the hash; buckets are its leading bits.
     hashed = reviews.withColumns({"_h": h.bitwiseXOR(F.lit(-(2 ** 63))),
                                   "_bucket": F.shiftrightunsigned(h, 64 - bits) if bits else F.lit(0)})
 
@@ -79,17 +83,32 @@ def stratified_split(reviews: DataFrame, seed: int = SEED) -> DataFrame:
     cuts = (per_bucket.withColumn("_through", F.sum("_n").over(running))
             .join(quota_df, "sentiment")
             .where((F.col("_through") >= F.col("_quota")) & (F.col("_through") - F.col("_n") < F.col("_quota")))
-            .select("sentiment", F.col("_bucket").alias("_cut"), (F.col("_quota") - F.col("_through")
-                                                                  + F.col("_n")).alias("_take")))
-    # One row per label at most: broadcasting it is safe.
+            .select("sentiment", F.col("_bucket").alias("_cut"),
+                    (F.col("_quota") - F.col("_through") + F.col("_n")).alias("_take")))
+    # At most one row per label: broadcasting it is safe.
     tagged = hashed.join(F.broadcast(cuts), "sentiment", "left")
-    decided = tagged.where(F.col("_cut").isNull() | (F.col("_bucket") != F.col("_cut"))).withColumn(
+    outside = tagged.where(F.col("_cut").isNull() | (F.col("_bucket") != F.col("_cut"))).withColumn(
         "split", F.when(F.col("_bucket") < F.col("_cut"), F.lit("test")).otherwise(F.lit("train")))
-    in_cut = Window.partitionBy("sentiment").orderBy("_h", *reviews.columns)
-    straddling = (tagged.where(F.col("_bucket") == F.col("_cut"))
-                  .withColumn("split", F.when(F.row_number().over(in_cut) <= F.col("_take"), F.lit("test"))
-                              .otherwise(F.lit("train"))))
-    return decided.unionByName(straddling).select(*reviews.columns, "split")
+    inside = tagged.where(F.col("_bucket") == F.col("_cut"))
+
+    # One row per distinct hash in the boundary bucket: bounded by the bucket size.
+    in_hash_order = Window.partitionBy("sentiment").orderBy("_h").rowsBetween(Window.unboundedPreceding, 0)
+    groups = (inside.groupBy("sentiment", "_h", "_take").agg(F.count(F.lit(1)).alias("_m"))
+              .withColumn("_before", F.sum("_m").over(in_hash_order) - F.col("_m"))
+              .select("sentiment", "_h", "_m",
+                      F.least(F.greatest(F.col("_take") - F.col("_before"), F.lit(0)), F.col("_m")).alias("_tests")))
+    inside = inside.join(F.broadcast(groups), ["sentiment", "_h"])
+    whole = inside.where((F.col("_tests") == 0) | (F.col("_tests") == F.col("_m"))).withColumn(
+        "split", F.when(F.col("_tests") > 0, F.lit("test")).otherwise(F.lit("train")))
+    # Rows of the (at most one per label) group of identical rows that straddles the
+    # quota are interchangeable: number them and send the first `_tests` to test.
+    partial = with_rank(inside.where((F.col("_tests") > 0) & (F.col("_tests") < F.col("_m"))),
+                        [F.col("sentiment").asc()], name="_r")
+    first_rank = partial.groupBy("sentiment").agg(F.min("_r").alias("_r0"))
+    partial = partial.join(F.broadcast(first_rank), "sentiment").withColumn(
+        "split", F.when(F.col("_r") - F.col("_r0") < F.col("_tests"), F.lit("test")).otherwise(F.lit("train")))
+    cols = [*reviews.columns, "split"]
+    return outside.select(*cols).unionByName(whole.select(*cols)).unionByName(partial.select(*cols))
 
 
 def documents(reviews: DataFrame) -> DataFrame:

@@ -58,9 +58,9 @@ def fit(spark: SparkSession, tables_dir: str, holdout: bool = True, folder: str
     instances = write_table(
         model_ops.training_instances(train_docs, weights, features.class_weights(train), max(size, 1)),
         f"{folder}/instances")
-    # Each solver iteration is one pass over the instances: size partitions to the
-    # data (about 100k reviews each) so small fits are not dominated by task overhead.
-    partitions = max(1, -(-train_docs.count() // 100_000))
+    # Each solver iteration is one pass over the instances: about 10k reviews per
+    # partition keeps small fits from being dominated by task overhead.
+    partitions = max(1, min(spark.sparkContext.defaultParallelism * 4, -(-train_docs.count() // 10_000)))
     classifier = model_ops.fit_classifier(instances.coalesce(partitions) if partitions == 1
                                           else instances.repartition(partitions), float(train_rows))
     coefs = model_ops.coefficient_table(spark, classifier, vocabulary)

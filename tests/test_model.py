@@ -139,3 +139,20 @@ def test_missing_model_fails_clearly(spark, scratch_dir):
 def test_store_evaluation_matches_sql(spark, request, which, name, sql):
     tables = request.getfixturevalue(which)
     assert_matches_sql(getattr(model_jobs, name)(spark, tables), sql, tables)
+
+
+def test_split_with_many_identical_rows(spark, scratch_dir):
+    # Made-up reviews: 60 identical Positive rows plus distinct ones, so the quota
+    # boundary falls inside a group of identical rows.
+    rows = [("i", "u", "p", "b", "c", 5.0, "2019-01-01", "t", "same", "Positive", "k")] * 60
+    rows += [(f"i{j}", "u", "p", "b", "c", 5.0, "2019-01-01", "t", f"x{j}", "Positive", f"k{j}") for j in range(30)]
+    rows += [(f"n{j}", "u", "p", "b", "c", 1.0, "2019-01-01", "t", f"y{j}", "Negative", f"m{j}") for j in range(10)]
+    df = spark.createDataFrame(rows, "id string, username string, product string, brand string, category string, "
+                                     "rating double, review_date string, review_title string, review_text string, "
+                                     "sentiment string, review_id string")
+    reviews = write_table(df.withColumn("review_date", F.to_date("review_date")), scratch_dir + "/r")
+    out = features.stratified_split(reviews)
+    got = {r.sentiment: r.n for r in out.where("split = 'test'").groupBy("sentiment")
+           .agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert got == features.test_quotas({"Positive": 90, "Negative": 10})
+    assert out.count() == 100
