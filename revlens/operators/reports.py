@@ -374,3 +374,13 @@ SELECT *, last_negative_percentage - first_negative_percentage AS change,
             ELSE 'unchanged' END AS direction
 FROM e WHERE first_month IS NOT NULL
 """
+
+# Folding case and accents; DuckDB's strip_accents + lower agrees with the ICU
+# collation on the Latin spellings the brands use.
+BRAND_SCORECARD_FOLDED_SQL = f"""
+WITH g AS (SELECT min(brand) AS brand, {_GROUP_COUNTS_SQL} FROM review_predictions
+           GROUP BY lower(strip_accents(brand)) HAVING count(*) >= 30),
+s AS (SELECT brand, {_SCORE_COLUMNS_SQL} FROM g)
+SELECT row_number() OVER (ORDER BY negative_percentage DESC, brand ASC NULLS FIRST)::INTEGER AS rank, *
+FROM s
+"""

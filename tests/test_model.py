@@ -156,3 +156,32 @@ def test_split_with_many_identical_rows(spark, scratch_dir):
            .agg(F.count(F.lit(1)).alias("n")).collect()}
     assert got == features.test_quotas({"Positive": 90, "Negative": 10})
     assert out.count() == 100
+
+
+def test_split_leakage_brute_force(spark, fitted):
+    got = features.split_leakage(fitted.split).first()
+    rows = fitted.split.select("review_text", "split").collect()
+    train_bodies = {r.review_text for r in rows if r.split == "train"}
+    test_rows = [r.review_text for r in rows if r.split == "test"]
+    assert got.test_rows == len(test_rows)
+    assert got.leaked_test_rows == sum(1 for t in test_rows if t in train_bodies)
+    assert got.shared_bodies == len(set(test_rows) & train_bodies)
+
+
+def test_top_terms_brute_force(spark, fitted):
+    coef_rows = model_jobs._coefficient_rows(fitted)
+    rows = [r for r in coef_rows.collect() if r.term is not None]
+    per_class = model_ops.top_terms_per_class(coef_rows).collect()
+    for label in ("Negative", "Neutral", "Positive"):
+        want = sorted((r for r in rows if r.sentiment == label), key=lambda r: (-r.coefficient, r.term))[:20]
+        got = sorted((r for r in per_class if r.sentiment == label), key=lambda r: r["rank"])
+        assert [r.term for r in got] == [r.term for r in want]
+    overall = model_ops.top_terms_overall(model_ops.top_terms_per_class(coef_rows)).collect()
+    want = sorted(per_class, key=lambda r: (-r.coefficient, r.sentiment, r.term))[:30]
+    assert [r.term_label for r in sorted(overall, key=lambda r: r["rank"])] == \
+        [f"{r.sentiment}: {r.term}" for r in want]
+
+
+def test_confusion_over_all_rows_counts_every_row(spark, fitted):
+    conf = model_jobs.confusion_all_scored_rows(fitted).collect()
+    assert len(conf) == 9 and sum(r.review_count for r in conf) == fitted.split.count()

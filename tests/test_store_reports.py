@@ -25,6 +25,7 @@ CASES = [
     ("most_negative_groups", reports.MOST_NEGATIVE_GROUPS_SQL),
     ("most_positive_groups", reports.MOST_POSITIVE_GROUPS_SQL),
     ("trend_change", reports.TREND_CHANGE_SQL),
+    ("brand_scorecard_folded", reports.BRAND_SCORECARD_FOLDED_SQL),
 ]
 
 
@@ -33,3 +34,17 @@ CASES = [
 def test_report_matches_sql(spark, request, which, name, sql):
     tables = request.getfixturevalue(which)
     assert_matches_sql(getattr(jobs, name)(spark, tables), sql, tables)
+
+
+def test_folding_merges_case_and_accents_only(spark):
+    import datetime as dt
+    # Made-up store rows: spellings of one brand, a padded spelling and a null brand.
+    spellings = ["Nimbus", "NIMBUS", "nimbús", " Nimbus", None]
+    rows = [(f"{i:064x}", "p", spellings[i % 5], "c", dt.date(2019, 1, 1), None, "", "x",
+             "Negative" if i % 7 == 0 else "Positive", None, None) for i in range(300)]
+    store = spark.createDataFrame(rows, "review_id string, product string, brand string, category string, "
+                                        "review_date date, rating decimal(2,1), review_title string, "
+                                        "review_text string, sentiment string, predicted_sentiment string, "
+                                        "created_at timestamp")
+    got = {r.brand: r.review_count for r in reports.brand_scorecard_folded(store).collect()}
+    assert got == {"NIMBUS": 180, " Nimbus": 60, None: 60}
