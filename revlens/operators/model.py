@@ -28,6 +28,9 @@ from revlens.operators.features import tfidf_weights
 MAX_ITER = 1000
 TOLERANCE = 1e-9
 TOP_TERMS = 20
+# Instances are stacked into blocks of this size for each solver pass (matrix
+# products instead of per-row updates).
+BLOCK_MB = 4.0
 TOP_OVERALL = 30
 
 
@@ -61,7 +64,7 @@ def fit_classifier(instances: DataFrame, total_weight: float, max_iter: int = MA
     """Weighted, L2-regularised multinomial logistic regression (C = 1)."""
     lr = LogisticRegression(family="multinomial", featuresCol="features", labelCol="label", weightCol="weight",
                             regParam=1.0 / total_weight, elasticNetParam=0.0, standardization=False,
-                            fitIntercept=True, maxIter=max_iter, tol=tol)
+                            fitIntercept=True, maxIter=max_iter, tol=tol, maxBlockSizeInMB=BLOCK_MB)
     return lr.fit(instances)
 
 
