@@ -35,8 +35,14 @@ def with_terms(docs: DataFrame, text_col: str = "model_text", out: str = "terms"
 
 
 def review_terms(store: DataFrame) -> DataFrame:
-    """(review_id, term, occurrences) for every term of every stored review."""
-    docs = with_terms(review_model_text(store))
+    """(review_id, term, occurrences) for every term of every stored review.
+
+    Reviews are hash-partitioned by review_id before tokenising: the one shuffle
+    moves each text once, instead of moving every (review_id, term) pair, and the
+    per-review term counts then need no further exchange.
+    """
+    texts = store.select("review_id", "review_title", "review_text").repartition("review_id")
+    docs = with_terms(review_model_text(texts))
     return (docs.select("review_id", F.explode("terms").alias("term"))
             .groupBy("review_id", "term").agg(F.count(F.lit(1)).alias("occurrences")))
 

@@ -51,3 +51,9 @@ def test_per_review_steps_reuse_the_review_partitioning(spark, sf_small):
     shuffles = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
     # One shuffle to deduplicate raw rows, one to group by review_id; none after.
     assert len(shuffles) == 2, shuffles
+
+
+def test_review_terms_shuffles_texts_once(spark, sf_small):
+    text = plan(terms.review_terms(review_predictions(spark, sf_small)))
+    shuffles = [line for line in text.splitlines() if "Exchange" in line]
+    assert len(shuffles) == 1 and "hashpartitioning(review_id" in shuffles[0], shuffles
