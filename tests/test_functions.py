@@ -80,6 +80,7 @@ def test_sentiment_labels(spark):
 
 
 def test_review_key_known_value(spark):
+    # A made-up review whose key was computed independently.
     df = spark.createDataFrame([("P1", "Kindle", "Great", "Works well", 5.0, dt.date(2019, 3, 25))],
                                "id string, p string, t string, x string, r double, d date")
     key = df.select(parsing.review_key("id", "p", "t", "x", "r", "d").alias("k")).first().k
