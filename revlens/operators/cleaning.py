@@ -49,7 +49,7 @@ def parse_fields(raw: DataFrame) -> DataFrame:
     })
 
 
-def _checks() -> dict[str, Column]:
+def _rules() -> dict[str, Column]:
     """Named failure conditions over parsed fields, in report order."""
     return {
         "empty_text": F.length("review_text") == 0,
@@ -62,7 +62,7 @@ def _checks() -> dict[str, Column]:
 def is_valid() -> Column:
     """True for parsed rows that cleaning keeps."""
     failed = F.lit(False)
-    for cond in _checks().values():
+    for cond in _rules().values():
         failed = failed | cond
     return ~failed
 
@@ -97,7 +97,7 @@ def clean_reviews(raw: DataFrame) -> DataFrame:
 def cleaning_rejects(raw: DataFrame) -> DataFrame:
     """One row per raw row that cleaning drops, with every reason it failed."""
     parsed = parse_fields(raw)
-    reasons = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in _checks().items()]))
+    reasons = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in _rules().items()]))
     return (parsed.where(~is_valid())
             .select("id", F.col("reviews_rating").alias("raw_rating"),
                     F.col("reviews_date").alias("raw_date"), reasons.alias("reasons")))
