@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.parsing import LABELS
-from revlens.functions.text import model_text
+from revlens.functions.text import model_text, model_text_sql
+from revlens.operators.cleaning import REVIEWS_SQL
 from revlens.operators.ranking import with_rank
 from revlens.operators.terms import with_terms
 
@@ -190,8 +191,6 @@ def split_leakage(split_rows: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the features of all of R.
 
 def _review_terms_sql() -> str:
-    from revlens.functions.text import model_text_sql
-    from revlens.operators.cleaning import REVIEWS_SQL
     return f"""
 reviews AS ({REVIEWS_SQL}),
 numbered AS (SELECT row_number() OVER () AS row_no, * FROM reviews),
@@ -227,7 +226,6 @@ SELECT review_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY review_id))
 """
 
 def _class_weights_sql() -> str:
-    from revlens.operators.cleaning import REVIEWS_SQL
     return f"""
 WITH reviews AS ({REVIEWS_SQL}),
 c AS (SELECT sentiment, count(*)::BIGINT AS rows FROM reviews GROUP BY sentiment)

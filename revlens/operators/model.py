@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.parsing import LABELS
+from revlens.functions.text import is_blank, model_text
 from revlens.operators.features import tfidf_weights
+from revlens.operators.terms import with_terms
 
 MAX_ITER = 1000
 TOLERANCE = 1e-9
@@ -120,6 +122,19 @@ def top_terms_overall(per_class: DataFrame, k: int = TOP_OVERALL) -> DataFrame:
                        F.concat_ws(": ", "sentiment", "term").alias("term_label"), "sentiment", "term", "coefficient")
 
 
+def request_documents(requests: DataFrame) -> DataFrame:
+    """Scorable requests as documents: body only, model text of an empty title and the body."""
+    texts = requests.where(~is_blank("review_text"))
+    return with_terms(texts.select("request_id", model_text(F.lit(""), F.col("review_text")).alias("model_text")))
+
+
+def score_requests(model: "SentimentModel", requests: DataFrame) -> DataFrame:
+    """(request_id, predicted_sentiment); blank texts get null."""
+    scored = model.score(request_documents(requests), key="request_id")
+    return requests.select("request_id").join(scored, "request_id", "left")
+
+
+
 class SentimentModel:
     """A fitted vocabulary and classifier, saved as Parquet tables plus the MLlib model."""
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.text import is_blank
+from revlens.functions.text import BLANK_PATTERN, is_blank
 from revlens.operators.ranking import with_rank
 from revlens.operators.reports import COUNT_COLUMNS, PERCENT_COLUMNS, add_percentages, label_counts
 
@@ -79,7 +79,6 @@ PRODUCT_METADATA_SQL = "SELECT DISTINCT product, brand, category FROM review_pre
 
 
 def _joined_sql(col: str) -> str:
-    from revlens.functions.text import BLANK_PATTERN
     values = (f"list_sort(list_distinct(list({col}) FILTER (WHERE {col} IS NOT NULL AND "
               f"NOT regexp_matches({col}, '{BLANK_PATTERN}'))))")
     return f"CASE WHEN len({values}) > 0 THEN array_to_string({values}, '; ') ELSE '{PLACEHOLDER}' END"

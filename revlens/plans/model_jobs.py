@@ -15,14 +15,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.functions.text import is_blank, model_text
 from revlens.operators import evaluation, features
 from revlens.operators import model as model_ops
 from revlens.operators.cleaning import clean_reviews
-from revlens.operators.terms import with_terms
 from revlens.session import new_work_dir
-from revlens.sources.sinks import write_table
-from revlens.sources.tables import review_export, scoring_requests
+from revlens.sources.sinks import write_json, write_table
+from revlens.sources.tables import review_export, review_predictions, scoring_requests
 
 
 @dataclass
@@ -184,7 +182,6 @@ def label_counts_document(reviews: DataFrame) -> DataFrame:
 
 def metrics_json_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the metrics and label-count documents as JSON; returns (document, json) as written."""
-    from revlens.sources.sinks import write_json
     run = fit(spark, tables_dir)
     out_dir = out_dir or new_work_dir(spark, "metrics_json")
     write_json(metrics_document(run), f"{out_dir}/metrics")
@@ -195,39 +192,24 @@ def metrics_json_export(spark: SparkSession, tables_dir: str, out_dir: str | Non
                          .select(F.lit("sentiment_distribution").alias("document"), F.col("value").alias("json"))))
 
 
-def request_documents(requests: DataFrame) -> DataFrame:
-    """Scorable requests as documents: body only, model text of an empty title and the body."""
-    texts = requests.where(~is_blank("review_text"))
-    return with_terms(texts.select("request_id", model_text(F.lit(""), F.col("review_text")).alias("model_text")))
-
-
-def score_requests(model: model_ops.SentimentModel, requests: DataFrame) -> DataFrame:
-    """(request_id, predicted_sentiment); blank texts get null."""
-    scored = model.score(request_documents(requests), key="request_id")
-    return requests.select("request_id").join(scored, "request_id", "left")
-
-
 def score_new_text(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score submitted texts with a saved model (by default the one trained on this folder's export)."""
     model_dir = model_dir or fit(spark, tables_dir).model_dir
     model = model_ops.SentimentModel.load(spark, model_dir)
-    return score_requests(model, scoring_requests(spark, tables_dir))
+    return model_ops.score_requests(model, scoring_requests(spark, tables_dir))
 
 
 def confusion_all_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from revlens.sources.tables import review_predictions
     pairs, _ = evaluation.store_pairs(review_predictions(spark, tables_dir))
     return evaluation.confusion(pairs)
 
 
 def evaluation_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from revlens.sources.tables import review_predictions
     pairs, unscored = evaluation.store_pairs(review_predictions(spark, tables_dir))
     return evaluation.evaluation_metrics(evaluation.confusion(pairs), unscored)
 
 
 def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from revlens.sources.tables import review_predictions
     pairs, _ = evaluation.store_pairs(review_predictions(spark, tables_dir))
     return evaluation.classification_report(evaluation.confusion(pairs))
 

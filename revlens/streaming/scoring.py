@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from revlens.operators.model import SentimentModel
+from revlens.operators.model import SentimentModel, score_requests
 from revlens.streaming.sources import read_table_stream
 
 
 def start_scoring_stream(spark: SparkSession, requests_path: str, model_dir: str, work_dir: str,
                          max_files_per_trigger: int | None = 1) -> StreamingQuery:
-    from revlens.plans.model_jobs import score_requests
     model = SentimentModel.load(spark, model_dir)
 
     def score(batch: DataFrame, epoch_id: int) -> None:
