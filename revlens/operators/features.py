@@ -128,6 +128,20 @@ def documents(reviews: DataFrame) -> DataFrame:
         "review_title", "review_text", "model_text")
 
 
+def training_documents(rows: DataFrame) -> DataFrame:
+    """Training instances: one per distinct (model text, label) with its row count and terms.
+
+    Rows with the same model text have the same feature vector, so merging them
+    and adding their counts leaves document frequencies and the weighted training
+    objective unchanged while every solver pass touches fewer instances. The
+    `review_id` column holds a digest of the label and text as the instance key.
+    """
+    texts = rows.select(model_text("review_title", "review_text").alias("model_text"), "sentiment")
+    grouped = texts.groupBy("model_text", "sentiment").agg(F.count(F.lit(1)).alias("rows"))
+    keyed = grouped.withColumn("review_id", F.sha2(F.concat_ws("|", "sentiment", "model_text"), 256))
+    return with_terms(keyed).select("review_id", "rows", "sentiment", "terms")
+
+
 def tfidf_vocabulary(train_docs: DataFrame, train_rows: int, max_features: int = MAX_FEATURES,
                      min_df: int = MIN_DF) -> DataFrame:
     """(term, index, df, total_count, idf) from training documents weighted by their row counts.

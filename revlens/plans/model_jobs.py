@@ -49,7 +49,7 @@ def fit(spark: SparkSession, tables_dir: str, holdout: bool = True, folder: str
         split = reviews.withColumn("split", F.lit("train"))
     train = split.where(F.col("split") == "train")
     train_rows = train.count()
-    train_docs = write_table(features.documents(train), f"{folder}/train_documents")
+    train_docs = write_table(features.training_documents(train), f"{folder}/train_documents")
     vocabulary = write_table(features.tfidf_vocabulary(train_docs, train_rows), f"{folder}/vocabulary")
     size = vocabulary.count()
     weights = features.tfidf_weights(train_docs, vocabulary)
