@@ -21,19 +21,25 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers under `root` whose write completed, ascending."""
+def _children(spark: SparkSession, root: str, pattern: re.Pattern) -> list[tuple[int, bool]]:
+    """(number, complete) for each child folder of `root` whose name matches `pattern`."""
     fs, path, jvm = _fs(spark, root)
     if not fs.exists(path):
         return []
     found = []
     for status in fs.listStatus(path):
-        m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(m.group(1)))
+        m = pattern.match(status.getPath().getName())
+        if m and status.isDirectory():
+            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            found.append((int(m.group(1)), done))
     return sorted(found)
 
 
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Version numbers under `root` whose write completed, ascending."""
+    return [n for n, done in _children(spark, root, _VERSION) if done]
+
+
 def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version:08d}"
 
@@ -45,10 +51,37 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def commit(df: DataFrame, root: str) -> DataFrame:
-    """Write `df` as the next version and return a reader over it."""
+    """Write `df` as the next version and return a reader over it.
+
+    The next number follows every existing version folder, complete or not, so an
+    interrupted earlier write is left in place (and ignored) rather than replaced.
+    """
     spark = df.sparkSession
-    versions = committed_versions(spark, root)
-    target = version_path(root, (versions[-1] + 1) if versions else 1)
-    # A folder left by a failed attempt at this version has no _SUCCESS; replace it.
-    df.write.mode("overwrite").parquet(target)
+    existing = _children(spark, root, _VERSION)
+    target = version_path(root, (existing[-1][0] + 1) if existing else 1)
+    df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+_EPOCH = re.compile(r"^epoch=(\d+)$")
+
+
+def commit_epoch(df: DataFrame, root: str, epoch: int) -> None:
+    """Write one micro-batch's output as a new version under `<root>/epoch=<n>`.
+
+    A replayed micro-batch adds a newer version for its epoch; readers take one
+    complete version per epoch, so the replay replaces the earlier attempt
+    without deleting it.
+    """
+    commit(df, f"{root.rstrip('/')}/epoch={epoch}")
+
+
+def read_epochs(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest complete version of every epoch under `root`, as one table."""
+    paths = []
+    for epoch, _ in _children(spark, root, _EPOCH):
+        folder = f"{root.rstrip('/')}/epoch={epoch}"
+        versions = committed_versions(spark, folder)
+        if versions:
+            paths.append(version_path(folder, versions[-1]))
+    return spark.read.parquet(*paths) if paths else None

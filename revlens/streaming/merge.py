@@ -2,10 +2,10 @@
 
 Each micro-batch writes two small outputs under its epoch number: the rows that
 break store rules (quarantine) and the batch's best candidate per review_id
-(changes). Writing by epoch with overwrite makes a replayed micro-batch replace
-its own earlier attempt, and because the merge is a maximum over a priority
-order, folding the changes into the store in any order, any number of times,
-gives the same snapshot. The stream checkpoint records which files were
+(changes). A replayed micro-batch writes a newer version for its epoch and
+readers take one complete version per epoch; and because the merge is a maximum
+over a priority order, folding the changes into the store in any order, any
+number of times, gives the same snapshot. The stream checkpoint records which files were
 consumed, so a restart resumes where the last committed micro-batch ended.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from revlens.operators import store as store_ops
+from revlens.sources import snapshots
 from revlens.streaming.sources import read_table_stream
 
 
@@ -24,11 +25,10 @@ def start_merge_stream(spark: SparkSession, updates_path: str, work_dir: str,
     def apply(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
-            (store_ops.store_conform(batch).write.mode("overwrite")
-             .parquet(f"{work_dir}/quarantine/epoch={epoch_id}"))
+            snapshots.commit_epoch(store_ops.store_conform(batch), f"{work_dir}/quarantine", epoch_id)
             candidates = store_ops.as_candidates(None, store_ops.conforming(batch))
             best = store_ops.merge_state(store_ops.merge_candidates(candidates))
-            best.write.mode("overwrite").parquet(f"{work_dir}/changes/epoch={epoch_id}")
+            snapshots.commit_epoch(best, f"{work_dir}/changes", epoch_id)
         finally:
             batch.unpersist()
 
@@ -41,9 +41,8 @@ def start_merge_stream(spark: SparkSession, updates_path: str, work_dir: str,
 
 def merged_store(spark: SparkSession, base_store: DataFrame, work_dir: str) -> DataFrame:
     """The store snapshot after every change written so far."""
-    try:
-        changes = spark.read.parquet(f"{work_dir}/changes").drop("epoch")
-    except Exception:  # no micro-batch has committed yet
+    changes = snapshots.read_epochs(spark, f"{work_dir}/changes")
+    if changes is None:
         return base_store.select(*store_ops.STORE_COLUMNS)
     candidates = store_ops.as_candidates(base_store, None).unionByName(changes)
     return store_ops.to_store_rows(store_ops.merge_candidates(candidates))

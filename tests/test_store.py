@@ -59,6 +59,10 @@ def test_snapshot_versions(spark, scratch_dir):
     os.makedirs(snapshots.version_path(root, 3))  # an interrupted write: no _SUCCESS
     assert snapshots.committed_versions(spark, root) == [1, 2]
     assert snapshots.read_current(spark, root).count() == 5
+    snapshots.commit(spark.range(7), root)  # goes to version 4; the interrupted folder stays
+    assert snapshots.committed_versions(spark, root) == [1, 2, 4]
+    assert os.path.isdir(snapshots.version_path(root, 3))
+    assert snapshots.read_current(spark, root).count() == 7
 
 
 def _split_by_batch(src: str, dest: str) -> list[str]:
@@ -86,8 +90,8 @@ def test_stream_merge_survives_restart(spark, sf_mid, scratch_dir):
         os.rename(os.path.join(held, f), os.path.join(incoming, f))
     start_merge_stream(spark, incoming, work).awaitTermination()
     # A micro-batch applied a second time (as after a crash before its commit) changes nothing.
-    first = sorted(os.listdir(os.path.join(work, "changes")))[0]
-    os.system(f"cp -r {work}/changes/{first} {work}/changes/epoch=999")
+    first = snapshots.read_epochs(spark, os.path.join(work, "changes"))
+    snapshots.commit_epoch(first, os.path.join(work, "changes"), 999)
     final = merged_store(spark, review_predictions(spark, sf_mid), work)
     assert_matches_sql(final, store_ops.PREDICTION_STORE_MERGE_SQL, sf_mid)
 
