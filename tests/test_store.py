@@ -31,6 +31,17 @@ def test_merge_matches_sql(spark, request, which, scratch_dir):
     assert os.path.exists(os.path.join(scratch_dir, "quarantine", "_SUCCESS"))
 
 
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_merge_paths_agree(spark, request, which):
+    tables = request.getfixturevalue(which)
+    base, updates = review_predictions(spark, tables), prediction_updates(spark, tables)
+    broadcast = store_ops.upsert(base, updates)
+    shuffled = store_ops.upsert(base, updates, broadcast_key_limit=0)
+    assert normalized(broadcast.collect()) == normalized(shuffled.collect())
+    plan = broadcast._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+
+
 def test_merge_is_idempotent(spark, sf_mid):
     base = review_predictions(spark, sf_mid)
     updates = prediction_updates(spark, sf_mid)
