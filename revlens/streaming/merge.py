@@ -44,5 +44,4 @@ def merged_store(spark: SparkSession, base_store: DataFrame, work_dir: str) -> D
     changes = snapshots.read_epochs(spark, f"{work_dir}/changes")
     if changes is None:
         return base_store.select(*store_ops.STORE_COLUMNS)
-    candidates = store_ops.as_candidates(base_store, None).unionByName(changes)
-    return store_ops.to_store_rows(store_ops.merge_candidates(candidates))
+    return store_ops.fold_into_store(base_store, changes)
