@@ -45,7 +45,3 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") ->
     best = df.orderBy(*order).limit(k)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias(name), *df.columns)
 
-
-def small_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Rank a frame whose size is fixed by a small domain (such as the three labels)."""
-    return df.select(F.row_number().over(Window.orderBy(*order)).alias(name), *df.columns)
