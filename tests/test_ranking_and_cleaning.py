@@ -16,7 +16,7 @@ def test_rank_spans_many_partitions(spark):
         (F.col("id") * 7919 % 50_000).alias("v"), (F.col("id") % 3).alias("g"))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        ranked = with_rank(df, [F.col("g").desc(), F.col("v").asc()])
+        ranked = with_rank(df, [F.col("g").desc(), F.col("v").asc()], single_task_rows=1000)
         rows = ranked.collect()
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -25,6 +25,12 @@ def test_rank_spans_many_partitions(spark):
     assert [(r.g, r.v) for r in by_rank] == sorted(((r.g, r.v) for r in rows), key=lambda t: (-t[0], t[1]))
 
 
+def test_small_input_ranked_in_one_task(spark):
+    df = spark.range(0, 500).select((F.col("id") * 37 % 500).alias("v"))
+    got = sorted((r["rank"], r.v) for r in with_rank(df, [F.col("v").asc()]).collect())
+    assert got == [(i + 1, i) for i in range(500)]
+
+
 def test_top_k_ranks(spark):
     df = spark.range(0, 1000).select((F.col("id") * 37 % 1000).alias("v"))
     got = [(r["rank"], r.v) for r in top_k(df, [F.col("v").desc()], 5).collect()]
