@@ -77,14 +77,22 @@ def _predictions(run: FittedRun) -> DataFrame:
     return run.model.score(features.documents(run.split))
 
 
+def split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """R with its train/test split, written once (or taken from a training run of this session)."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), True)
+    if key in _FITS:
+        return _FITS[key].split
+    folder = new_work_dir(spark, "stratified_split")
+    reviews = write_table(clean_reviews(review_export(spark, tables_dir)), f"{folder}/reviews")
+    return write_table(features.stratified_split(reviews), f"{folder}/split")
+
+
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    reviews = write_table(clean_reviews(review_export(spark, tables_dir)),
-                          f"{new_work_dir(spark, 'stratified_split')}/reviews")
-    return features.stratified_split(reviews).select("review_id", "sentiment", "split")
+    return split_rows(spark, tables_dir).select("review_id", "sentiment", "split")
 
 
 def split_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.split_leakage(fit(spark, tables_dir).split)
+    return features.split_leakage(split_rows(spark, tables_dir))
 
 
 def _all_rows_features(spark: SparkSession, tables_dir: str):
