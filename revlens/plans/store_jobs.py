@@ -29,7 +29,7 @@ def prediction_store_merge(spark: SparkSession, tables_dir: str, out_dir: str |
     updates = prediction_updates(spark, tables_dir)
     write_table(store_ops.store_conform(updates), os.path.join(out_dir, "quarantine"))
     merged = store_ops.upsert(review_predictions(spark, tables_dir), updates)
-    return snapshots.commit(merged, os.path.join(out_dir, "store"))
+    return snapshots.commit(store_ops.scan_friendly(merged), os.path.join(out_dir, "store"))
 
 
 def prediction_stream_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -38,7 +38,7 @@ def prediction_stream_merge(spark: SparkSession, tables_dir: str, out_dir: str |
     query = start_merge_stream(spark, table_path(tables_dir, PREDICTION_UPDATES), out_dir)
     query.awaitTermination()
     final = merged_store(spark, review_predictions(spark, tables_dir), out_dir)
-    return snapshots.commit(final, os.path.join(out_dir, "store"))
+    return snapshots.commit(store_ops.scan_friendly(final), os.path.join(out_dir, "store"))
 
 
 def store_scan(spark: SparkSession, tables_dir: str, product: str, first_date: dt.date | str,
