@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import (byte_shards, decontamination, language_id, line_dedup, main_text, near_duplicates, source_mix,
-                         surrogates, vector_search)
+from revlens.llm import (byte_shards, decontamination, language_id, line_dedup, main_text, near_duplicates, repeated_text,
+                         source_mix, surrogates, vector_search)
 from revlens.llm.tables import documents
 from revlens.sources.tables import read_table
 
@@ -33,6 +33,12 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.find_items(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
 
 
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is left without strings of 400 bytes that occur again anywhere."""
+    out = repeated_text.remove_repeats(documents(spark, tables_dir))
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The predicted language of every document; a quarter of them is held out of the training."""
     docs = documents(spark, tables_dir).select("doc_id", "text", "lang")
