@@ -24,8 +24,8 @@ from revlens.llm.rolling import Substrings, scramble
 from revlens.llm.tables import written
 
 SHINGLE = 5
-SKETCHES = 16
-PICKED = 3
+SKETCHES = 20
+PICKED = 4
 _SEEDS = np.random.default_rng(7).integers(0, 1 << 63, SKETCHES, dtype=np.uint64)[:, None]
 _PIECE = 1 << 15  # shingles hashed at a time, to bound memory
 _WORDS = re.compile(r"[^\W_]+")
@@ -119,7 +119,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, key: str = "
         likely = written(pairs.join(sizes.alias("x"), F.col("a") == F.col("x.id"))
                          .join(sizes.alias("y"), F.col("b") == F.col("y.id")).filter(ratio).select("a", "b"), "likely-pairs")
         wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        texts = docs.join(wanted, "id", "left_semi")
+        texts = docs.join(wanted.hint("merge"), "id", "left_semi")  # grows with the corpus, so never broadcast
         left = likely.join(texts.withColumnsRenamed({"id": "a", "text": "left"}), "a")
         both = left.join(texts.withColumnsRenamed({"id": "b", "text": "right"}), "b")
         return both.filter(aligned("left", "right")).select("a", "b").distinct()
