@@ -155,17 +155,20 @@ def nearest(vectors: DataFrame, queries, k: int = 20, key: str = "vec_id", vecto
 
     wanted = table.join(asked.select("id").distinct(), "id", "left_semi").select("id", "vector")
     passes(wanted, codes)
-    hits = reduce(DataFrame.unionByName, found, spark.createDataFrame([], "query long, id long, score double"))
+    first = Window.partitionBy("query").orderBy(F.desc("score"), "id")
+
+    def best_of_all_tasks(rows):
+        ranked = rows.withColumn("n", F.row_number().over(first)).filter(F.col("n") <= k + 1)
+        return written(ranked.drop("n"), "best")
+
+    hits = best_of_all_tasks(reduce(DataFrame.unionByName, found,
+                                    spark.createDataFrame([], "query long, id long, score double")))
     held = hits.join(table.select("id", F.size("ids").alias("n")), "id").groupBy("query").agg(F.sum("n").alias("n"))
     short = wanted.join(held.filter(F.col("n") > k), wanted["id"] == held["query"], "left_anti")
     full = BinaryCodes(codes.centre, codes.rotation, codes.rotation.shape[1])
     found = [hits.join(short.select("id").withColumnRenamed("id", "query"), "query", "left_anti")]
     passes(short, full)
-    hits = reduce(DataFrame.unionByName, found)
-
-    first = Window.partitionBy("query").orderBy(F.desc("score"), "id")
-    best = hits.withColumn("n", F.row_number().over(first)).filter(F.col("n") <= k + 1)
-    each = best.join(table.select("id", "ids"), "id").select("query", "score", F.explode("ids").alias(key))
+    each = best_of_all_tasks(reduce(DataFrame.unionByName, found)).join(table.select("id", "ids"), "id").select("query", "score", F.explode("ids").alias(key))
     first = Window.partitionBy("query").orderBy(F.desc("score"), key)
     each = each.withColumn("n", F.row_number().over(first)).filter(F.col("n") <= k + 1)
     out = asked.join(each, asked["id"] == each["query"]).filter(F.col("query_id") != F.col(key))
