@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from revlens.llm.linking import link_candidates
 from revlens.llm.tables import written
 
-# Hashes of 64 bits in 5 blocks: at most 3 differing bits leave 2 blocks the same.
-_BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
+# Hashes of 63 bits in 5 blocks: at most 3 differing bits leave 2 blocks the same.
+_BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 12), (51, 12))
 _SAME_BLOCKS = 2
-_LANES = 32
+# Three counters of 21 bits fit one number, so 21 sums count the 63 bits.
+_LANE = 21
+_LANES = 1 | 1 << _LANE | 1 << 2 * _LANE
 
 
 def normalised(line) -> F.Column:
@@ -27,19 +29,25 @@ def normalised(line) -> F.Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
 
 
-def _simhash(words: DataFrame) -> DataFrame:
-    """(line, norm, simhash) from one row for each word, already grouped by line.
+def _simhash(lines: DataFrame) -> DataFrame:
+    """(line, simhash) from (line, norm).
 
-    A bit is set if most of the line's words have it set in their hash. Each sum counts two
-    of the 64 bits, one in either half of the number.
+    The features are the words and the pairs of neighbouring words, an odd number. A bit is
+    set if most features have it set in their hash.
     """
-    sums = [F.sum(F.expr(f"shiftrightunsigned(word, {i}) & 4294967297L")).alias(f"s{i}") for i in range(_LANES)]
-    counted = words.groupBy("line", "norm").agg(F.count("*").alias("n"), *sums)
-    bits = F.lit(0).cast("long")
-    for i in range(_LANES):
-        for value, at in ((F.col(f"s{i}").bitwiseAND(F.lit(0xFFFFFFFF)), i), (F.shiftrightunsigned(f"s{i}", 32), i + 32)):
-            bits = bits.bitwiseOR(F.shiftleft((value * 2 > F.col("n")).cast("long"), at))
-    return counted.select("line", "norm", bits.alias("simhash"))
+    tokens = F.split("norm", " ")
+    pairs = lines.select("line", F.explode(F.arrays_zip(tokens.alias("a"), F.slice(tokens, F.lit(2), F.size(tokens)).alias("b")))
+                         .alias("p"))
+    hashed = pairs.select("line", F.xxhash64("p.a").alias("one"),
+                          F.when(F.col("p.b").isNotNull(), F.xxhash64("p.a", "p.b")).otherwise(0).alias("two"))
+    sums = [F.sum(F.expr(f"(shiftrightunsigned(one, {i}) & {_LANES}L) + (shiftrightunsigned(two, {i}) & {_LANES}L)"))
+            .alias(f"s{i}") for i in range(_LANE)]
+    counted = hashed.groupBy("line").agg(F.count("*").alias("n"), *sums)
+    bits = [F.expr(f"shiftleft(CAST((shiftrightunsigned(s{i}, {_LANE * lane}) & {(1 << _LANE) - 1}L) >= n AS BIGINT), "
+                   f"{i + _LANE * lane})") for i in range(_LANE) for lane in range(3)]
+    while len(bits) > 1:
+        bits = [a.bitwiseOR(b) for a, b in zip(bits[::2], bits[1::2])] + bits[len(bits) // 2 * 2:]
+    return counted.select("line", bits[0].alias("simhash"))
 
 
 def _buckets(lines: DataFrame) -> DataFrame:
@@ -47,7 +55,6 @@ def _buckets(lines: DataFrame) -> DataFrame:
     keys = []
     for n, chosen in enumerate(combinations(_BLOCKS, _SAME_BLOCKS)):
         mask = sum(((1 << size) - 1) << at for at, size in chosen)
-        mask -= (mask >> 63) << 64
         keys.append(F.xxhash64(F.lit(n), F.col("simhash").bitwiseAND(F.lit(mask))))
     return lines.select(F.explode(F.array(*keys)).alias("bucket"), F.col("line").alias("id"))
 
@@ -64,20 +71,15 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id"
     lines = lines.withColumn("norm", normalised("body")).filter("norm != ''")
     lines = lines.select("doc", "place", F.xxhash64("norm").alias("line"), "norm")
 
-    distinct = lines.groupBy("line", "norm").agg(F.lit(1).alias("_"))
-    words = distinct.select("line", "norm", F.explode(F.split("norm", " ")).alias("word"))
-    hashed = written(_simhash(words.withColumn("word", F.xxhash64("word"))), "distinct-lines")
-    norms = hashed.select("line", "norm")
+    distinct = written(lines.groupBy("line", "norm").agg(F.count("*").alias("n")), "distinct-lines")
 
-    def near(pairs: DataFrame) -> DataFrame:
-        sides = pairs.join(norms.toDF("a", "x"), "a").join(norms.toDF("b", "y"), "b")
-        longest = F.greatest(F.length("x"), F.length("y"))
+    def near(x: F.Column, y: F.Column) -> F.Column:
+        longest = F.greatest(F.length(x["norm"]), F.length(y["norm"]))
         few = F.floor(longest * F.lit(round(1 - similarity, 9))).cast("int")
-        apart = F.expr("levenshtein(x, y, few)")
-        return (sides.withColumn("few", few).filter(F.abs(F.length("x") - F.length("y")) <= F.col("few"))
-                .filter(apart >= 0).select("a", "b").distinct())
+        return ((F.abs(F.length(x["norm"]) - F.length(y["norm"])) <= few)
+                & (F.call_function("levenshtein", x["norm"], y["norm"], few) >= 0))
 
-    groups = link_candidates(_buckets(hashed), near)
+    groups = link_candidates(_buckets(_simhash(distinct)), distinct.select(F.col("line").alias("id"), "norm"), near)
     placed = lines.select("doc", "place", "line").join(groups.withColumnRenamed("id", "line"), "line", "left").select(
         "doc", "place", F.coalesce("root", "line").alias("root"))
     kept = placed.groupBy("root").agg(F.min(F.struct("doc", "place")).alias("kept"), F.count("*").alias("n"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.tables import written
@@ -35,30 +35,38 @@ def connected(edges: DataFrame) -> DataFrame:
         now = written(smaller, "links")
 
 
-def link_candidates(members: DataFrame, near: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def link_candidates(members: DataFrame, items: DataFrame, near: Callable[[Column, Column], Column]) -> DataFrame:
     """(id, root) for every linked id. `members` has (bucket, id); ids that share a bucket are candidates.
 
-    `near` keeps the pairs (a, b) that are near enough. First each member is compared with
-    the smallest of its bucket; then, in the buckets that still hold unconnected members,
-    each of those with the members it isn't connected to. So every pair is either compared
-    or connected already: no link between groups is lost, and a large group of copies
-    costs a comparison for each copy, not for each pair.
+    `near` says whether two rows of `items` (id, ...) are near enough. First each member is
+    compared with the smallest of its bucket; then, in the buckets that still hold
+    unconnected members, each of those with the members it isn't connected to. So every
+    pair is either compared or connected already: no link between groups is lost, and a
+    large group of copies costs a comparison for each copy, not for each pair. No id may be
+    twice in a bucket.
     """
-    members = written(members.distinct(), "bucket-members")
-    heads = members.groupBy("bucket").agg(F.min("id").alias("head"), F.count("*").alias("n")).filter("n > 1")
-    first = members.join(heads, "bucket").filter("id > head").select(F.col("head").alias("a"), F.col("id").alias("b"))
-    links = written(near(first.distinct()), "near-pairs")
+    dealt = members.select("bucket", "id").repartition("bucket")  # one shuffle serves the counts and the join
+    heads = dealt.groupBy("bucket").agg(F.min("id").alias("head"), F.count("id").alias("n"))
+    shared = written(dealt.join(heads, "bucket").filter("n > 1").select("bucket", "id", "head"), "shared-buckets")
+    # The candidates grow with the corpus, so they are never broadcast.
+    wanted = written(items.join(shared.select("id").distinct().hint("merge"), "id", "left_semi"), "candidates")
+    left = wanted.select(F.col("id").alias("a"), F.struct("*").alias("x"))
+    right = wanted.select(F.col("id").alias("b"), F.struct("*").alias("y"))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        both = pairs.distinct().join(left, "a").join(right, "b")
+        return written(both.filter(near(F.col("x"), F.col("y"))).select("a", "b"), "near-pairs")
+
+    links = linked(shared.filter("id > head").select(F.col("head").alias("a"), F.col("id").alias("b")))
     groups = connected(links)
 
-    placed = members.join(heads, "bucket").join(groups, "id", "left").select(
-        "bucket", "id", "head", F.coalesce("root", "id").alias("root"))
+    placed = shared.join(groups, "id", "left").select("bucket", "id", "head", F.coalesce("root", "id").alias("root"))
     main = (placed.groupBy("bucket", "root").count().groupBy("bucket")
             .agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("groups"))
             .filter("groups > 1").drop("groups"))
     mixed = written(placed.join(main, "bucket").filter("id > head"), "mixed-buckets")
     x, y = mixed.filter("root != main").alias("x"), mixed.alias("y")
-    second = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") != F.col("y.root"))
-                    & ((F.col("y.root") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))))
-    second = second.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-    more = written(near(second), "near-pairs")
+    rest = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") != F.col("y.root"))
+                  & ((F.col("y.root") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))))
+    more = linked(rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")))
     return groups if more.isEmpty() else connected(links.unionByName(more))

@@ -111,20 +111,15 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, key: str = "
     members = firsts.select(F.posexplode("sketches").alias("n", "hash"), "id").select(
         F.xxhash64("n", "hash").alias("bucket"), "id")
 
-    sizes = firsts.select("id", "words")
     aligned = _aligned(similarity)
 
-    def near(pairs: DataFrame) -> DataFrame:
-        ratio = F.least("x.words", "y.words") >= similarity * F.greatest("x.words", "y.words")
-        likely = written(pairs.join(sizes.alias("x"), F.col("a") == F.col("x.id"))
-                         .join(sizes.alias("y"), F.col("b") == F.col("y.id")).filter(ratio).select("a", "b"), "likely-pairs")
-        wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        texts = docs.join(wanted.hint("merge"), "id", "left_semi")  # grows with the corpus, so never broadcast
-        left = likely.join(texts.withColumnsRenamed({"id": "a", "text": "left"}), "a")
-        both = left.join(texts.withColumnsRenamed({"id": "b", "text": "right"}), "b")
-        return both.filter(aligned("left", "right")).select("a", "b").distinct()
-
-    groups = link_candidates(members, near)
+    def near(x: F.Column, y: F.Column) -> F.Column:
+        ratio = F.least(x["words"], y["words"]) >= similarity * F.greatest(x["words"], y["words"])
+        return ratio & aligned(x["text"], y["text"])
+
+    # Of rows that repeat a key, any text serves to compare it.
+    texts = docs.join(firsts.select("id", "words"), "id")
+    groups = link_candidates(members, texts, near)
     of_copy = (firsts.select("copy", F.col("id").alias("first")).join(groups, F.col("first") == F.col("id"), "left")
                .select("copy", F.coalesce("root", "first").alias("root")))
     out = table.join(of_copy, (table["copy"] == of_copy["copy"]) & (table["words"] > 0), "left")
