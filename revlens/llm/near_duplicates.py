@@ -24,8 +24,8 @@ from revlens.llm.rolling import Substrings, scramble
 from revlens.llm.tables import written
 
 SHINGLE = 5
-SKETCHES = 20
-PICKED = 4
+SKETCHES = 32
+PICKED = 6  # so many that a passage which unrelated documents share seldom fills a sketch
 _SEEDS = np.random.default_rng(7).integers(0, 1 << 63, SKETCHES, dtype=np.uint64)[:, None]
 _PIECE = 1 << 15  # shingles hashed at a time, to bound memory
 _WORDS = re.compile(r"[^\W_]+")
