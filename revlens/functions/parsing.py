@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 LABELS = ("Negative", "Neutral", "Positive")
 
 # A plain decimal number: what a star rating may look like after trimming spaces.
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # ISO-8601 calendar date, optionally followed by a time and an optional zone.
 _ISO_DATE_TIME = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-                  r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$")
-_HAS_ZONE = r"[T ][0-9:.]+(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+                  r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?\z")
+_HAS_ZONE = r"[T ][0-9:.]+(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 _SECONDS_PER_DAY = 86400
 
 

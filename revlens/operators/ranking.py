@@ -1,8 +1,7 @@
 """Ranks and top-k lists that stay distributed.
 
 `row_number()` over a window without `partitionBy` moves every row into one task.
-That is fine for a handful of labels, but report keys such as products grow with
-the data. `with_rank` numbers rows of any size: a range-partitioned sort, a
+Report keys such as products grow with the data, so `with_rank` numbers rows of any size: a range-partitioned sort, a
 reliable checkpoint so every read sees the same partitions in the same order,
 then per-partition positions plus an offset table with one row per partition.
 """
@@ -22,23 +21,10 @@ _OFFSET = "_offset"
 _ROW_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
-# Inputs with at most this many rows (counted, not assumed) are ranked in one task.
-SINGLE_TASK_ROWS = 100_000
-
-
-def with_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
-              single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
-    """Prepend a 1-based int rank following `order`, which must be a total order.
-
-    The input is checkpointed once and counted; a small input is ranked by one
-    window task, a larger one by the distributed range sort.
-    """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    frozen = df.checkpoint(eager=True)
-    if frozen.count() <= single_task_rows:
-        return frozen.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(name), *df.columns)
-    ordered = frozen.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+def with_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Prepend a 1-based int rank following `order`, which must be a total order."""
+    checkpoint_root(df.sparkSession)
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
     numbered = ordered.withColumn(_POS, F.monotonically_increasing_id()).withColumn(
         _PART, F.shiftright(F.col(_POS), _ROW_BITS))
     sizes = numbered.groupBy(_PART).agg(F.count(F.lit(1)).alias("_size"))

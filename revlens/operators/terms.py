@@ -10,7 +10,6 @@ to the document frequency.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -117,40 +116,16 @@ def product_negative_terms(store: DataFrame, k: int = PRODUCT_TERMS_K) -> DataFr
                     (F.col("negative_rows") < INDICATIVE_BELOW).alias("indicative")))
 
 
-def _heavy_hitters(capacity: int):
-    """Misra-Gries summary of the term arrays of one partition, kept to `capacity` counters.
-
-    Each Arrow batch is counted exactly, added to the running summary, and when
-    the summary exceeds `capacity` entries every counter is reduced by the
-    (capacity+1)-th largest value. The result undercounts any term by at most
-    (occurrences in the partition) / (capacity + 1) and never overcounts.
-    """
-    def run(batches):
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            terms = pdf["terms"].explode().dropna()
-            if terms.empty:
-                continue
-            summary = summary.add(terms.value_counts(), fill_value=0)
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"term": summary.index.astype(str), "estimate": summary.values.astype("int64")})
-    return run
-
-
 def negative_terms_approx(store: DataFrame, k: int = NEGATIVE_TERMS_K, error: float = 0.001) -> DataFrame:
     """Approximate top-k terms of Negative bodies with count error at most `error` x total occurrences.
 
-    Each partition reduces its terms to a bounded Misra-Gries summary (about
-    1/error counters) in a vectorised pandas step; only those summaries are
-    shuffled and added up. Summed summaries undercount by at most error * N.
+    Each task keeps a bounded sketch of frequent items, and only those sketches are merged.
     """
-    capacity = int(1.0 / error)
-    texts = negative_texts(store).select("terms")
-    summaries = texts.mapInPandas(_heavy_hitters(capacity), "term string, estimate long")
-    totals = summaries.groupBy("term").agg(F.sum("estimate").alias("count"))
-    return top_k(totals, _term_order(), k)
+    counters = int(4 / error)
+    occurrences = negative_texts(store).select(F.explode("terms").alias("term"))
+    # The sketch is asked for more than k, so that ties at the end are broken as elsewhere.
+    top = occurrences.select(F.explode(F.expr(f"approx_top_k(term, {2 * k}, {counters})")).alias("t"))
+    return top_k(top.select(F.col("t.item").alias("term"), F.col("t.count").alias("count")), _term_order(), k)
 
 
 # Reference SQL (DuckDB dialect).

@@ -23,13 +23,29 @@ def store_conform(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return write_table(rejects, os.path.join(out_dir, "quarantine"))
 
 
+def merge_into_store(spark: SparkSession, tables_dir: str, updates: DataFrame, out_dir: str) -> DataFrame:
+    """Merge scored reviews into the current store under `out_dir` and commit the next snapshot.
+
+    The first merge starts from `review_predictions`, every later one from the newest
+    complete snapshot. Rows that break store rules go to a quarantine version of their own.
+    A run that fails leaves the store as it was and can be repeated.
+    """
+    store_dir = os.path.join(out_dir, "store")
+    current = current_store(spark, tables_dir, out_dir)
+    snapshots.commit(store_ops.store_conform(updates), os.path.join(out_dir, "quarantine"))
+    return snapshots.commit(store_ops.scan_friendly(store_ops.upsert(current, updates)), store_dir)
+
+
+def current_store(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """The newest complete snapshot under `out_dir`, or `review_predictions` before the first merge."""
+    newest = snapshots.read_current(spark, os.path.join(out_dir, "store"))
+    return review_predictions(spark, tables_dir) if newest is None else newest
+
+
 def prediction_store_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine bad rows, upsert the rest and commit the result as a new store snapshot."""
-    out_dir = out_dir or new_work_dir(spark, "prediction_store_merge")
-    updates = prediction_updates(spark, tables_dir)
-    write_table(store_ops.store_conform(updates), os.path.join(out_dir, "quarantine"))
-    merged = store_ops.upsert(review_predictions(spark, tables_dir), updates)
-    return snapshots.commit(store_ops.scan_friendly(merged), os.path.join(out_dir, "store"))
+    return merge_into_store(spark, tables_dir, prediction_updates(spark, tables_dir),
+                            out_dir or new_work_dir(spark, "prediction_store_merge"))
 
 
 def prediction_stream_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

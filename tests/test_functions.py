@@ -16,7 +16,7 @@ def one(spark, expr, value, schema="v string"):
 
 
 @pytest.mark.parametrize("raw,expected", [
-    ("Not good! Visit https://example.com", "not good visit"),
+    ("Cable frays -- see HTTP://docs.shop.test/q1 today", "cable frays see today"),
     (None, ""),
     ("Café", "caf"),
     ("see www.shop.example/x?y=1 now", "see now"),
@@ -29,8 +29,8 @@ def test_clean_text(spark, raw, expected):
 
 
 def test_model_text_keeps_negations(spark):
-    df = spark.createDataFrame([("Bad", "This is not useful")], "t string, b string")
-    assert df.select(text.model_text("t", "b").alias("m")).first().m == "bad not useful"
+    df = spark.createDataFrame([("Never again", "The hinge was no match for wind")], "t string, b string")
+    assert df.select(text.model_text("t", "b").alias("m")).first().m == "never hinge no match wind"
 
 
 def test_stop_list():
@@ -94,11 +94,11 @@ def test_rounding_half_away_exact(spark):
 
 
 def test_percentages_of_counts(spark):
-    # Label counts 10 / 2 / 1 / 7 give shares 20, 10 and 70.
-    df = spark.createDataFrame([(10, 2, 1, 7)], "review_count long, negative_count long, neutral_count long, "
+    # Of 16 reviews, 4, 2 and 10 are a quarter, an eighth and the rest.
+    df = spark.createDataFrame([(16, 4, 2, 10)], "review_count long, negative_count long, neutral_count long, "
                                                 "positive_count long")
     r = reports.add_percentages(df).first()
-    assert (r.negative_percentage, r.neutral_percentage, r.positive_percentage) == (20.0, 10.0, 70.0)
+    assert (r.negative_percentage, r.neutral_percentage, r.positive_percentage) == (25.0, 12.5, 62.5)
 
 
 def _store(spark, rows):
@@ -111,17 +111,17 @@ def _store(spark, rows):
 
 
 def test_overview_zero_fills(spark):
-    store = _store(spark, [("p", "b", "c", "x", "Negative")] * 2 + [("p", "b", "c", "x", "Positive")] * 8)
+    store = _store(spark, [("p", "b", "c", "x", "Negative")] * 1 + [("p", "b", "c", "x", "Positive")] * 3)
     got = {r.sentiment: (r.review_count, r.percentage) for r in reports.sentiment_overview(store).collect()}
-    assert got == {"Negative": (2, 20.0), "Neutral": (0, 0.0), "Positive": (8, 80.0)}
+    assert got == {"Negative": (1, 25.0), "Neutral": (0, 0.0), "Positive": (3, 75.0)}
 
 
 @pytest.mark.parametrize("bodies,expected", [
-    (["Very poor product", "Poor product", "not good product"], {"product": 3, "poor": 2, "poor product": 2}),
+    (["Loose hinge rattles", "Hinge rattles", "cheap hinge"], {"hinge": 3, "rattles": 2, "hinge rattles": 2}),
     ([], {}),
-    (["Very poor product"], {"poor": 1, "poor product": 1, "product": 1}),
-    (["Very poor product", "Poor product"], {"poor": 2, "poor product": 2, "product": 2}),
-    (["bad battery", "awful screen"], {}),
+    (["The hinge rattles"], {"hinge": 1, "hinge rattles": 1, "rattles": 1}),
+    (["The hinge rattles", "Hinge rattles"], {"hinge": 2, "hinge rattles": 2, "rattles": 2}),
+    (["torn strap", "dim lamp"], {}),
 ])
 def test_negative_terms_small_corpora(spark, bodies, expected):
     store = _store(spark, [("p", "b", "c", body, "Negative") for body in bodies]) if bodies else \
@@ -134,3 +134,9 @@ def test_floor_is_inclusive(spark):
     rows = [("p", "b", "A", "x", "Negative")] * 30 + [("p", "b", "B", "x", "Negative")] * 29
     got = [r.category for r in reports.category_scorecard(_store(spark, rows)).collect()]
     assert got == ["A"]
+
+
+@pytest.mark.parametrize("raw", ["5\n", "2019-03-25\n", "2019-03-25T10:00:00Z\n"])
+def test_values_with_a_line_break_do_not_parse(spark, raw):
+    assert one(spark, parsing.parse_rating, raw) is None
+    assert one(spark, parsing.parse_review_date, raw) is None

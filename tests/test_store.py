@@ -7,6 +7,7 @@ import os
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from revlens.operators import store as store_ops
 from revlens.plans import store_jobs
@@ -28,18 +29,41 @@ def test_merge_matches_sql(spark, request, which, scratch_dir):
     tables = request.getfixturevalue(which)
     got = store_jobs.prediction_store_merge(spark, tables, out_dir=scratch_dir)
     assert_matches_sql(got, store_ops.PREDICTION_STORE_MERGE_SQL, tables)
-    assert os.path.exists(os.path.join(scratch_dir, "quarantine", "_SUCCESS"))
+    assert snapshots.committed_versions(spark, os.path.join(scratch_dir, "quarantine")) == [1]
 
 
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
 def test_merge_paths_agree(spark, request, which):
     tables = request.getfixturevalue(which)
     base, updates = review_predictions(spark, tables), prediction_updates(spark, tables)
-    broadcast = store_ops.upsert(base, updates)
-    shuffled = store_ops.upsert(base, updates, broadcast_key_limit=0)
-    assert normalized(broadcast.collect()) == normalized(shuffled.collect())
-    plan = broadcast._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+    merged = normalized(store_ops.upsert(base, updates).collect())
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert normalized(store_ops.upsert(base, updates).collect()) == merged
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_merges_build_on_each_other_and_survive_a_broken_run(spark, sf_small, scratch_dir):
+    updates = prediction_updates(spark, sf_small)
+    first, second = (updates.filter(F.crc32("review_id") % 2 == half) for half in (0, 1))
+    store_jobs.merge_into_store(spark, sf_small, first, scratch_dir)
+    broken = second.withColumn("product", F.raise_error(F.lit("made to fail")).cast("string"))
+    with pytest.raises(Exception, match="made to fail"):
+        store_jobs.merge_into_store(spark, sf_small, broken, scratch_dir)
+    assert snapshots.committed_versions(spark, os.path.join(scratch_dir, "store")) == [1]
+    last = store_jobs.merge_into_store(spark, sf_small, second, scratch_dir)
+    at_once = store_ops.upsert(review_predictions(spark, sf_small), updates)
+    assert normalized(last.select(at_once.columns).collect()) == normalized(at_once.collect())
+    current = store_jobs.current_store(spark, sf_small, scratch_dir)
+    assert normalized(current.collect()) == normalized(last.collect())
+
+
+def test_ids_with_a_line_break_are_quarantined(spark, sf_small):
+    updates = prediction_updates(spark, sf_small).limit(1)
+    bad = updates.withColumn("review_id", F.lit("a" * 64 + "\n"))
+    assert store_ops.conforming(bad).count() == 0
 
 
 def test_merge_is_idempotent(spark, sf_mid):
