@@ -74,12 +74,11 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id"
     distinct = written(lines.groupBy("line", "norm").agg(F.count("*").alias("n")), "distinct-lines")
 
     def near(x: F.Column, y: F.Column) -> F.Column:
-        longest = F.greatest(F.length(x["norm"]), F.length(y["norm"]))
-        few = F.floor(longest * F.lit(round(1 - similarity, 9))).cast("int")
-        return ((F.abs(F.length(x["norm"]) - F.length(y["norm"])) <= few)
-                & (F.call_function("levenshtein", x["norm"], y["norm"], few) >= 0))
+        few = F.floor(F.greatest(x["size"], y["size"]) * F.lit(round(1 - similarity, 9))).cast("int")
+        return F.call_function("levenshtein", x["norm"], y["norm"], few) >= 0
 
-    groups = link_candidates(_buckets(_simhash(distinct)), distinct.select(F.col("line").alias("id"), "norm"), near)
+    texts = distinct.select(F.col("line").alias("id"), F.length("norm").alias("size"), "norm")
+    groups = link_candidates(_buckets(_simhash(distinct)), texts, similarity, near)
     placed = lines.select("doc", "place", "line").join(groups.withColumnRenamed("id", "line"), "line", "left").select(
         "doc", "place", F.coalesce("root", "line").alias("root"))
     kept = placed.groupBy("root").agg(F.min(F.struct("doc", "place")).alias("kept"), F.count("*").alias("n"))

@@ -35,10 +35,12 @@ def connected(edges: DataFrame) -> DataFrame:
         now = written(smaller, "links")
 
 
-def link_candidates(members: DataFrame, items: DataFrame, near: Callable[[Column, Column], Column]) -> DataFrame:
+def link_candidates(members: DataFrame, items: DataFrame, similarity: float,
+                    near: Callable[[Column, Column], Column]) -> DataFrame:
     """(id, root) for every linked id. `members` has (bucket, id); ids that share a bucket are candidates.
 
-    `near` says whether two rows of `items` (id, ...) are near enough. First each member is
+    `near` says whether two rows of `items` (id, size, ...) are near enough; it is asked only
+    if the smaller size is at least `similarity` of the larger, as those of near items are. First each member is
     compared with the smallest of its bucket; then, in the buckets that still hold
     unconnected members, each of those with the members it isn't connected to. So every
     pair is either compared or connected already: no link between groups is lost, and a
@@ -53,9 +55,13 @@ def link_candidates(members: DataFrame, items: DataFrame, near: Callable[[Column
     left = wanted.select(F.col("id").alias("a"), F.struct("*").alias("x"))
     right = wanted.select(F.col("id").alias("b"), F.struct("*").alias("y"))
 
+    def alike(x: Column, y: Column) -> Column:
+        return F.least(x, y) >= similarity * F.greatest(x, y) - 1e-9
+
     def linked(pairs: DataFrame) -> DataFrame:
         both = pairs.distinct().join(left, "a").join(right, "b")
-        return written(both.filter(near(F.col("x"), F.col("y"))).select("a", "b"), "near-pairs")
+        both = both.filter(alike(F.col("x.size"), F.col("y.size")) & near(F.col("x"), F.col("y")))
+        return written(both.select("a", "b"), "near-pairs")
 
     links = linked(shared.filter("id > head").select(F.col("head").alias("a"), F.col("id").alias("b")))
     groups = connected(links)
@@ -64,9 +70,11 @@ def link_candidates(members: DataFrame, items: DataFrame, near: Callable[[Column
     main = (placed.groupBy("bucket", "root").count().groupBy("bucket")
             .agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("groups"))
             .filter("groups > 1").drop("groups"))
-    mixed = written(placed.join(main, "bucket").filter("id > head"), "mixed-buckets")
+    mixed = written(placed.join(main, "bucket").filter("id > head").join(wanted.select("id", "size"), "id"),
+                    "mixed-buckets")
     x, y = mixed.filter("root != main").alias("x"), mixed.alias("y")
     rest = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") != F.col("y.root"))
+                  & alike(F.col("x.size"), F.col("y.size"))
                   & ((F.col("y.root") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))))
     more = linked(rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")))
     return groups if more.isEmpty() else connected(links.unionByName(more))

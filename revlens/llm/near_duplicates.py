@@ -24,10 +24,13 @@ from revlens.llm.rolling import Substrings, scramble
 from revlens.llm.tables import written
 
 SHINGLE = 5
-SKETCHES = 32
-PICKED = 6  # so many that a passage which unrelated documents share seldom fills a sketch
-_SEEDS = np.random.default_rng(7).integers(0, 1 << 63, SKETCHES, dtype=np.uint64)[:, None]
-_PIECE = 1 << 15  # shingles hashed at a time, to bound memory
+# Documents with 0.8 of their shingles in common agree in a sketch with a likelihood of 0.8 ** 11, so in at
+# least one of 80 in 999 of 1,000 cases. With half of them in common, 1 pair in 25 becomes a candidate.
+SKETCHES = 80
+PICKED = 11
+_FACTORS = np.random.default_rng(7).integers(0, 1 << 63, SKETCHES, dtype=np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
+_UPPER = np.uint64(0xFFFFFFFF00000000)
+_PIECE = 1 << 13  # shingles hashed at a time, to bound memory
 _WORDS = re.compile(r"[^\W_]+")
 
 
@@ -53,18 +56,16 @@ def sketches(tokens: list[str]) -> np.ndarray:
         occurrence = at - np.maximum.accumulate(np.where(fresh, at, 0))
         grams[order] = scramble(ranked + occurrence.astype(np.uint64) * np.uint64(0x632BE59BD9B4E019))
 
-    least = values = None
+    least = np.zeros((SKETCHES, 0), np.uint64)  # upper half: hash, lower half: place in the text
     for start in range(0, len(grams), _PIECE):
-        at = np.arange(start, min(start + _PIECE, len(grams)))[None].repeat(SKETCHES, 0)
-        hashed = scramble(grams[at[0]][None] ^ _SEEDS)
-        if least is not None:
-            at, hashed = np.hstack((least, at)), np.hstack((values, hashed))
-        if at.shape[1] > PICKED:
-            pick = np.argpartition(hashed, PICKED - 1, 1)[:, :PICKED]
-            at, hashed = np.take_along_axis(at, pick, 1), np.take_along_axis(hashed, pick, 1)
-        least, values = at, hashed
+        piece = grams[start:start + _PIECE]
+        places = np.arange(start, start + len(piece), dtype=np.uint64)
+        least = np.hstack((least, piece * _FACTORS & _UPPER | places))
+        if least.shape[1] > PICKED:
+            least = np.partition(least, PICKED - 1, 1)[:, :PICKED]
+    places = np.sort(least & ~_UPPER, 1).astype(np.int64)
     out = np.arange(SKETCHES, dtype=np.uint64)
-    for column in grams[np.sort(least, 1)].T:  # in the order of the text
+    for column in grams[places].T:  # in the order of the text
         out = scramble(out * np.uint64(0x9FB21C651E98DF25) + column)
     return out.view(np.int64)
 
@@ -113,13 +114,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, key: str = "
 
     aligned = _aligned(similarity)
 
-    def near(x: F.Column, y: F.Column) -> F.Column:
-        ratio = F.least(x["words"], y["words"]) >= similarity * F.greatest(x["words"], y["words"])
-        return ratio & aligned(x["text"], y["text"])
-
     # Of rows that repeat a key, any text serves to compare it.
-    texts = docs.join(firsts.select("id", "words"), "id")
-    groups = link_candidates(members, texts, near)
+    texts = docs.join(firsts.select("id", F.col("words").alias("size")), "id")
+    groups = link_candidates(members, texts, similarity, lambda x, y: aligned(x["text"], y["text"]))
     of_copy = (firsts.select("copy", F.col("id").alias("first")).join(groups, F.col("first") == F.col("id"), "left")
                .select("copy", F.coalesce("root", "first").alias("root")))
     out = table.join(of_copy, (table["copy"] == of_copy["copy"]) & (table["words"] > 0), "left")
