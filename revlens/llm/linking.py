@@ -35,14 +35,23 @@ def connected(edges: DataFrame) -> DataFrame:
         now = written(smaller, "links")
 
 
+def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups (id, root) once `links` (a, b) connect some of them."""
+    if links.isEmpty():
+        return groups
+    return connected(groups.select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(links))
+
+
 def link_candidates(members: DataFrame, items: DataFrame, similarity: float,
                     near: Callable[[Column, Column], Column]) -> DataFrame:
     """(id, root) for every linked id. `members` has (bucket, id); ids that share a bucket are candidates.
 
-    `near` says whether two rows of `items` (id, size, ...) are near enough; it is asked only
-    if the smaller size is at least `similarity` of the larger, as those of near items are. First each member is
-    compared with the smallest of its bucket; then, in the buckets that still hold
-    unconnected members, each of those with the members it isn't connected to. So every
+    `near` says whether two rows of `items` (id, size, ...) are near enough; it is asked only if
+    the smaller size is at least `similarity` of the larger, as those of near items are.
+
+    First each member is compared with the smallest of all its buckets, then with the
+    smallest of each bucket that it isn't connected to. In the buckets that still hold
+    unconnected members, each of those is compared with the members of other groups. So every
     pair is either compared or connected already: no link between groups is lost, and a
     large group of copies costs a comparison for each copy, not for each pair. No id may be
     twice in a bucket.
@@ -63,8 +72,12 @@ def link_candidates(members: DataFrame, items: DataFrame, similarity: float,
         both = both.filter(alike(F.col("x.size"), F.col("y.size")) & near(F.col("x"), F.col("y")))
         return written(both.select("a", "b"), "near-pairs")
 
-    links = linked(shared.filter("id > head").select(F.col("head").alias("a"), F.col("id").alias("b")))
-    groups = connected(links)
+    # The smallest of all its heads connects most members, so that few other heads are left to compare.
+    stars = shared.filter("id > head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
+    groups = connected(linked(stars.groupBy("b").agg(F.min("a").alias("a"))))
+    of_a, of_b = (groups.select(F.col("id").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
+    apart = F.coalesce("root_a", "a") != F.coalesce("root_b", "b")
+    groups = merged(groups, linked(stars.join(of_a, "a", "left").join(of_b, "b", "left").filter(apart).select("a", "b")))
 
     placed = shared.join(groups, "id", "left").select("bucket", "id", "head", F.coalesce("root", "id").alias("root"))
     main = (placed.groupBy("bucket", "root").count().groupBy("bucket")
@@ -77,4 +90,4 @@ def link_candidates(members: DataFrame, items: DataFrame, similarity: float,
                   & alike(F.col("x.size"), F.col("y.size"))
                   & ((F.col("y.root") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))))
     more = linked(rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")))
-    return groups if more.isEmpty() else connected(links.unionByName(more))
+    return merged(groups, more)
