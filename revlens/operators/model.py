@@ -1,10 +1,8 @@
-"""The sentiment classifier: fitting with MLlib, saving, loading and relational scoring.
+"""The sentiment classifier: training instances, saving, loading and relational scoring.
 
-Fitting uses MLlib's multinomial logistic regression with settings that make its
-objective equal to: sum_i w(y_i) * cross-entropy_i + 0.5 * ||W||^2 with
-unpenalised intercepts (regParam = 1 / sum of weights, no standardisation, no
-elastic net). Training instances are distinct review_ids weighted by class weight
-times row count, which is the same objective as one instance per row.
+The classifier minimises sum_i w(y_i) * cross-entropy_i + 0.5 * ||W||^2 with unpenalised
+intercepts. Training instances are distinct texts weighted by class weight times row
+count, which is the same objective as one instance per row.
 
 Scoring does not build feature vectors: a review's score for a label is the sum
 of weight x coefficient over its vocabulary terms plus the intercept, computed
@@ -17,8 +15,7 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.linalg import SparseVector, VectorUDT
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,58 +24,32 @@ from revlens.functions.text import is_blank, model_text
 from revlens.operators.features import tfidf_weights
 from revlens.operators.terms import with_terms
 
-MAX_ITER = 1000
-TOLERANCE = 1e-9
 TOP_TERMS = 20
-# Instances are stacked into blocks of this size for each solver pass (matrix
-# products instead of per-row updates).
-BLOCK_MB = 4.0
 TOP_OVERALL = 30
 
 
-@F.udf(VectorUDT())
-def _sparse_vector(size, indices, values):
-    """Pack sorted (index, weight) arrays of one review into an MLlib sparse vector."""
-    return SparseVector(size, indices, values)
+def training_instances(docs: DataFrame, weights: DataFrame, class_weight: DataFrame) -> DataFrame:
+    """(review_id, label, weight, terms, values) per training document; label is its place in LABELS.
 
-
-def training_instances(docs: DataFrame, weights: DataFrame, class_weight: DataFrame, size: int) -> DataFrame:
-    """(features, label, weight) per distinct training review.
-
-    This is the only Python step in training: MLlib needs vector columns and
-    Spark SQL has no sparse-vector constructor. Entries are collected per review
-    (bounded by the vocabulary size), sorted by index in the JVM, and packed.
+    A document without a known term has empty arrays. The arrays are bounded by the vocabulary size.
     """
-    entries = weights.groupBy("review_id").agg(
-        F.array_sort(F.collect_list(F.struct("index", "weight"))).alias("_e"))
+    entries = weights.groupBy("review_id").agg(F.collect_list(F.struct("index", "weight")).alias("_e"))
     label = F.array_position(F.array(*[F.lit(lbl) for lbl in LABELS]), F.col("sentiment")) - 1
     cw = class_weight.select("sentiment", F.col("weight").alias("_cw"))
     return (docs.join(entries, "review_id", "left").join(F.broadcast(cw), "sentiment")
-            .select(_sparse_vector(F.lit(size), F.coalesce(F.col("_e.index"), F.array().cast("array<int>")),
-                                   F.coalesce(F.col("_e.weight"), F.array().cast("array<double>")))
-                    .alias("features"),
-                    label.cast("double").alias("label"),
-                    (F.col("_cw") * F.col("rows")).alias("weight")))
-
+            .select("review_id", label.cast("int").alias("label"), (F.col("_cw") * F.col("rows")).alias("weight"),
+                    F.coalesce(F.col("_e.index"), F.array().cast("array<int>")).alias("terms"),
+                    F.coalesce(F.col("_e.weight"), F.array().cast("array<double>")).alias("values")))
 
-def fit_classifier(instances: DataFrame, total_weight: float, max_iter: int = MAX_ITER,
-                   tol: float = TOLERANCE) -> LogisticRegressionModel:
-    """Weighted, L2-regularised multinomial logistic regression (C = 1)."""
-    lr = LogisticRegression(family="multinomial", featuresCol="features", labelCol="label", weightCol="weight",
-                            regParam=1.0 / total_weight, elasticNetParam=0.0, standardization=False,
-                            fitIntercept=True, maxIter=max_iter, tol=tol, maxBlockSizeInMB=BLOCK_MB)
-    return lr.fit(instances)
 
+def coefficient_table(coefs: np.ndarray, vocabulary: DataFrame) -> DataFrame:
+    """(term, index, coef array ordered by label) from the fitted labels x terms matrix.
 
-def coefficient_table(spark: SparkSession, model: LogisticRegressionModel, vocabulary: DataFrame) -> DataFrame:
-    """(term, index, coef array ordered by label) joined from the fitted matrix.
-
-    The matrix is 3 x vocabulary size, bounded by the feature cap.
+    The matrix is bounded by the feature cap.
     """
-    matrix = model.coefficientMatrix.toArray()
-    rows = [(j, [float(matrix[c][j]) for c in range(matrix.shape[0])]) for j in range(matrix.shape[1])]
-    coefs = spark.createDataFrame(rows, "index int, coef array<double>")
-    return vocabulary.select("term", "index").join(coefs, "index")
+    rows = [(j, column) for j, column in enumerate(coefs.T.tolist())]
+    table = vocabulary.sparkSession.createDataFrame(rows, "index int, coef array<double>")
+    return vocabulary.select("term", "index").join(table, "index")
 
 
 def coefficient_rows(coefs: DataFrame, intercepts: list[float]) -> DataFrame:
@@ -136,20 +107,16 @@ def score_requests(model: "SentimentModel", requests: DataFrame) -> DataFrame:
 
 
 class SentimentModel:
-    """A fitted vocabulary and classifier, saved as Parquet tables plus the MLlib model."""
+    """A fitted vocabulary and classifier, saved as Parquet tables."""
 
-    def __init__(self, vocabulary: DataFrame, coefficients: DataFrame, intercepts: list[float],
-                 classifier: LogisticRegressionModel | None = None):
+    def __init__(self, vocabulary: DataFrame, coefficients: DataFrame, intercepts: list[float]):
         self.vocabulary = vocabulary
         self.coefficients = coefficients
         self.intercepts = intercepts
-        self.classifier = classifier
 
     def save(self, path: str) -> None:
         self.vocabulary.write.mode("errorifexists").parquet(os.path.join(path, "vocabulary"))
         self.coefficients.write.mode("errorifexists").parquet(os.path.join(path, "coefficients"))
-        if self.classifier is not None:
-            self.classifier.save(os.path.join(path, "classifier"))
         meta = self.vocabulary.sparkSession.createDataFrame(
             [(json.dumps({"labels": list(LABELS), "intercepts": self.intercepts}),)], "value string")
         meta.coalesce(1).write.mode("errorifexists").text(os.path.join(path, "meta"))
@@ -165,13 +132,7 @@ class SentimentModel:
             except Exception as exc:
                 raise FileNotFoundError(f"saved model artifact '{name}' not found under {path}") from exc
         meta = json.loads(parts["meta"].first()["value"])
-        classifier = None
-        if os.path.exists(os.path.join(path, "classifier")) or "://" in path:
-            try:
-                classifier = LogisticRegressionModel.load(os.path.join(path, "classifier"))
-            except Exception:
-                classifier = None
-        return cls(parts["vocabulary"], parts["coefficients"], [float(b) for b in meta["intercepts"]], classifier)
+        return cls(parts["vocabulary"], parts["coefficients"], [float(b) for b in meta["intercepts"]])
 
     def score(self, docs: DataFrame, key: str = "review_id") -> DataFrame:
         return score_documents(docs, self.vocabulary, self.coefficients, self.intercepts, key)

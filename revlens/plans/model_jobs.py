@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import evaluation, features
+from revlens.functions.parsing import LABELS
+from revlens.operators import evaluation, features, solver
 from revlens.operators import model as model_ops
 from revlens.operators.cleaning import clean_reviews
 from revlens.session import new_work_dir
@@ -28,7 +29,8 @@ class FittedRun:
     folder: str
     reviews: DataFrame          # R
     split: DataFrame            # R + split
-    model: model_ops.SentimentModel
+    trained: model_ops.SentimentModel  # as fitted, before saving
+    model: model_ops.SentimentModel    # as loaded from model_dir
     model_dir: str
     train_rows: int
 
@@ -51,22 +53,14 @@ def fit(spark: SparkSession, tables_dir: str, holdout: bool = True, folder: str
     train_rows = train.count()
     train_docs = write_table(features.training_documents(train), f"{folder}/train_documents")
     vocabulary = write_table(features.tfidf_vocabulary(train_docs, train_rows), f"{folder}/vocabulary")
-    size = vocabulary.count()
     weights = features.tfidf_weights(train_docs, vocabulary)
-    instances = write_table(
-        model_ops.training_instances(train_docs, weights, features.class_weights(train), max(size, 1)),
-        f"{folder}/instances")
-    # Each solver iteration is one pass over the instances: about 10k reviews per
-    # partition keeps small fits from being dominated by task overhead.
-    partitions = max(1, min(spark.sparkContext.defaultParallelism * 4, -(-train_docs.count() // 10_000)))
-    classifier = model_ops.fit_classifier(instances.coalesce(partitions) if partitions == 1
-                                          else instances.repartition(partitions), float(train_rows))
-    coefs = model_ops.coefficient_table(spark, classifier, vocabulary)
-    fitted = model_ops.SentimentModel(vocabulary, coefs, [float(b) for b in classifier.interceptVector],
-                                      classifier)
+    instances = write_table(model_ops.training_instances(train_docs, weights, features.class_weights(train)),
+                            f"{folder}/instances")
+    coefs, intercepts = solver.fit(instances, len(LABELS), vocabulary.count())
+    trained = model_ops.SentimentModel(vocabulary, model_ops.coefficient_table(coefs, vocabulary), intercepts.tolist())
     model_dir = f"{folder}/model"
-    fitted.save(model_dir)
-    run = FittedRun(folder, reviews, split, model_ops.SentimentModel.load(spark, model_dir), model_dir,
+    trained.save(model_dir)
+    run = FittedRun(folder, reviews, split, trained, model_ops.SentimentModel.load(spark, model_dir), model_dir,
                     train_rows)
     _FITS[key] = run
     return run
@@ -160,12 +154,11 @@ def confusion_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_save_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predictions of the saved model next to those of the model reloaded from disk."""
+    """Predictions of the model as trained next to those of the model loaded from disk."""
     run = fit(spark, tables_dir)
-    reloaded = model_ops.SentimentModel.load(spark, run.model_dir)
     docs = features.documents(run.split)
-    first = run.model.score(docs)
-    second = reloaded.score(docs).withColumnRenamed("predicted_sentiment", "reloaded_sentiment")
+    first = run.trained.score(docs)
+    second = run.model.score(docs).withColumnRenamed("predicted_sentiment", "reloaded_sentiment")
     return first.join(second, "review_id")
 
 

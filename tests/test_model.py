@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from revlens.functions.parsing import LABELS
 from revlens.operators import evaluation, features
 from revlens.operators import model as model_ops
 from revlens.plans import model_jobs
@@ -74,48 +75,44 @@ def test_model_beats_majority_and_reloads(spark, fitted):
     assert sum(r.review_count for r in conf.collect()) == -(-fitted.split.count() // 5)
     reloaded = model_ops.SentimentModel.load(spark, fitted.model_dir)
     docs = features.documents(fitted.split)
-    a = fitted.model.score(docs)
+    a = fitted.trained.score(docs)
     b = reloaded.score(docs).withColumnRenamed("predicted_sentiment", "again")
     assert a.join(b, "review_id").where("predicted_sentiment <> again").count() == 0
 
 
-def test_relational_scoring_equals_mllib(spark, fitted):
+def _matrices(run, docs):
+    """(keys, features, labels, weights, coefficients, intercepts) of documents as plain arrays."""
+    size = run.model.vocabulary.count()
+    weights = features.tfidf_weights(docs, run.model.vocabulary)
+    class_weight = features.class_weights(run.split.where("split = 'train'"))
+    rows = model_ops.training_instances(docs, weights, class_weight).collect()
+    x = np.zeros((len(rows), size))
+    for i, r in enumerate(rows):
+        x[i, r["terms"]] = r["values"]
+    coefs = np.zeros((3, size))
+    for r in run.model.coefficients.collect():
+        coefs[:, r["index"]] = r.coef
+    return ([r.review_id for r in rows], x, np.array([r.label for r in rows]), np.array([r.weight for r in rows]),
+            coefs, np.array(run.model.intercepts))
+
+
+def test_relational_scoring_equals_matrix_product(fitted):
     docs = features.documents(fitted.split)
-    weights = features.tfidf_weights(docs, fitted.model.vocabulary)
-    size = fitted.model.vocabulary.count()
-    cw = spark.createDataFrame([(lbl, 1.0) for lbl in ("Negative", "Neutral", "Positive")],
-                               "sentiment string, weight double")
-    inst = model_ops.training_instances(docs.withColumn("rows", F.lit(1)), weights, cw, size)
-    with_ids = docs.join(weights.groupBy("review_id").count(), "review_id", "left").select("review_id")
-    mllib = fitted.model.classifier.transform(inst).select("prediction").collect()
-    ours = fitted.model.score(docs).collect()
-    labels = ("Negative", "Neutral", "Positive")
-    got = sorted(r.predicted_sentiment for r in ours)
-    want = sorted(labels[int(r.prediction)] for r in mllib)
-    assert got == want and with_ids.count() == len(ours)
-
-
-def test_gradient_is_small(spark, fitted):
-    """The fit is near a stationary point of sum w * CE + 0.5 ||W||^2 (relative to the data term)."""
-    train = fitted.split.where("split = 'train'")
-    docs = features.documents(train)
-    weights = features.tfidf_weights(docs, fitted.model.vocabulary)
-    cw = features.class_weights(train)
-    inst = model_ops.training_instances(docs, weights, cw, fitted.model.vocabulary.count()).collect()
-    size = inst[0].features.size
-    X = np.zeros((len(inst), size))
-    for i, r in enumerate(inst):
-        X[i, r.features.indices] = r.features.values
-    y = np.array([int(r.label) for r in inst])
-    w = np.array([r.weight for r in inst])
-    W = fitted.model.classifier.coefficientMatrix.toArray()
-    b = fitted.model.classifier.interceptVector.toArray()
-    Z = X @ W.T + b
-    P = np.exp(Z - Z.max(1, keepdims=True))
-    P /= P.sum(1, keepdims=True)
-    G = w[:, None] * (P - np.eye(3)[y])
-    grad = G.T @ X + W
-    assert np.abs(grad).max() < 0.05 * w.sum() ** 0.5
+    keys, x, _, _, coefs, intercepts = _matrices(fitted, docs)
+    want = dict(zip(keys, (x @ coefs.T + intercepts).argmax(1)))
+    got = {r.review_id: LABELS.index(r.predicted_sentiment) for r in fitted.model.score(docs).collect()}
+    assert got == want
+
+
+def test_coefficients_are_at_the_optimum(fitted):
+    """The objective is strongly convex with modulus 1, so the gradient's norm bounds each coefficient's error."""
+    _, x, labels, weights, coefs, intercepts = _matrices(fitted, features.documents(fitted.split.where("split = 'train'")))
+    scores = x @ coefs.T + intercepts
+    shares = np.exp(scores - scores.max(1, keepdims=True))
+    shares /= shares.sum(1, keepdims=True)
+    excess = weights[:, None] * (shares - np.eye(3)[labels])
+    assert np.linalg.norm(excess.T @ x + coefs) <= 1.01e-4
+    assert np.abs(excess.sum(0)).max() <= 1.01e-4
 
 
 def test_blank_requests_get_null(spark, sf_mid, fitted):
