@@ -2,7 +2,7 @@
 
 Cleans raw review exports, labels reviews from their star ratings, trains and
 applies a TF-IDF + multinomial logistic-regression classifier, keeps predictions
-in a keyed snapshot store and reports on them. Every step is a DataFrame or MLlib
+in a keyed snapshot store and reports on them. Every step is a DataFrame or streaming
 job; nothing but small aggregates and the fitted model reaches the driver.
 """
 

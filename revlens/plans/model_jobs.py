@@ -9,7 +9,6 @@ remembered per session and input, so report jobs over the same model reuse it.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ from revlens.operators import model as model_ops
 from revlens.operators.cleaning import clean_reviews
 from revlens.session import new_work_dir
 from revlens.sources.sinks import write_json, write_table
-from revlens.sources.tables import review_export, review_predictions, scoring_requests
+from revlens.sources.tables import REVIEW_EXPORT, review_export, review_predictions, scoring_requests, table_path
 
 
 @dataclass
@@ -38,9 +37,17 @@ class FittedRun:
 _FITS: dict[tuple, FittedRun] = {}
 
 
+def _fit_key(spark: SparkSession, tables_dir: str, holdout: bool) -> tuple:
+    """Names a fit by session and input files; it changes when a file is added, removed or rewritten."""
+    files = spark.read.parquet(table_path(tables_dir, REVIEW_EXPORT)).select(
+        F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file"))
+    version = files.distinct().agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0]
+    return spark.sparkContext.applicationId, tables_dir, version, holdout
+
+
 def fit(spark: SparkSession, tables_dir: str, holdout: bool = True, folder: str | None = None) -> FittedRun:
     """Clean the export, split (or train on all of R), build features and fit the classifier."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), holdout)
+    key = _fit_key(spark, tables_dir, holdout)
     if folder is None and key in _FITS:
         return _FITS[key]
     folder = folder or new_work_dir(spark, "training")
@@ -73,7 +80,7 @@ def _predictions(run: FittedRun) -> DataFrame:
 
 def split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """R with its train/test split, written once (or taken from a training run of this session)."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), True)
+    key = _fit_key(spark, tables_dir, holdout=True)
     if key in _FITS:
         return _FITS[key].split
     folder = new_work_dir(spark, "stratified_split")
@@ -142,15 +149,20 @@ def score_reviews(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return everything
 
 
-def _holdout_confusion(run: FittedRun) -> DataFrame:
+def holdout_confusion(scored: DataFrame) -> DataFrame:
+    """Confusion counts over the held-out rows of (sentiment, split, predicted_sentiment)."""
+    return evaluation.confusion(scored.where(F.col("split") == "test").select(
+        F.col("sentiment").alias("actual"), F.col("predicted_sentiment").alias("predicted")))
+
+
+def _scored_holdout(run: FittedRun) -> DataFrame:
+    """The held-out rows with their predictions; no other row is scored."""
     test = run.split.where(F.col("split") == "test")
-    pairs = test.join(_predictions(run), "review_id").select(
-        F.col("sentiment").alias("actual"), F.col("predicted_sentiment").alias("predicted"))
-    return evaluation.confusion(pairs)
+    return test.join(run.model.score(features.documents(test)), "review_id")
 
 
 def confusion_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _holdout_confusion(fit(spark, tables_dir))
+    return holdout_confusion(_scored_holdout(fit(spark, tables_dir)))
 
 
 def model_save_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,9 +174,11 @@ def model_save_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first.join(second, "review_id")
 
 
-def metrics_document(run: FittedRun) -> DataFrame:
-    """One row holding the evaluation metrics, the per-label report and the confusion grid as nested columns."""
-    conf = _holdout_confusion(run)
+def metrics_document(run: FittedRun, conf: DataFrame) -> DataFrame:
+    """One row holding the evaluation metrics, the per-label report and the confusion grid as nested columns.
+
+    `conf` holds the confusion counts of the held-out rows; it is read several times, so it should be written.
+    """
     metrics = evaluation.evaluation_metrics(conf).withColumn("train_rows", F.lit(run.train_rows).cast("long"))
     report = evaluation.classification_report(conf).agg(
         F.collect_list(F.struct("label", "precision", "recall", "f1_score", "support")).alias("report"))
@@ -185,7 +199,8 @@ def metrics_json_export(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Write the metrics and label-count documents as JSON; returns (document, json) as written."""
     run = fit(spark, tables_dir)
     out_dir = out_dir or new_work_dir(spark, "metrics_json")
-    write_json(metrics_document(run), f"{out_dir}/metrics")
+    conf = write_table(holdout_confusion(_scored_holdout(run)), f"{out_dir}/confusion")
+    write_json(metrics_document(run, conf), f"{out_dir}/metrics")
     write_json(label_counts_document(run.reviews), f"{out_dir}/sentiment_distribution")
     return (spark.read.text(f"{out_dir}/metrics").select(F.lit("metrics").alias("document"),
                                                          F.col("value").alias("json"))

@@ -29,8 +29,15 @@ def monthly_sentiment_stream(spark: SparkSession, tables_dir: str, out_dir: str
 
 def scoring_request_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            model_dir: str | None = None) -> DataFrame:
-    """Score the request table as a stream with the model trained on this folder's export."""
+    """Score the request table as a stream with one model: by default, one trained on this folder's export.
+
+    The first start records the model's folder in `out_dir`; later ones use that model again.
+    """
     out_dir = out_dir or new_work_dir(spark, "scoring_request_stream")
-    model_dir = model_dir or fit(spark, tables_dir).model_dir
+    recorded = snapshots.read_current(spark, f"{out_dir}/model")
+    if recorded is None:
+        model_dir = model_dir or fit(spark, tables_dir).model_dir
+        recorded = snapshots.commit(spark.createDataFrame([(model_dir,)], "model_dir string"), f"{out_dir}/model")
+    model_dir = recorded.first()["model_dir"]
     start_scoring_stream(spark, table_path(tables_dir, SCORING_REQUESTS), model_dir, out_dir).awaitTermination()
     return scored_requests(spark, out_dir)

@@ -21,23 +21,28 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
 
-def _children(spark: SparkSession, root: str, pattern: re.Pattern) -> list[tuple[int, bool]]:
-    """(number, complete) for each child folder of `root` whose name matches `pattern`."""
-    fs, path, jvm = _fs(spark, root)
+def _children(spark: SparkSession, root: str, pattern: re.Pattern) -> list[int]:
+    """The numbers of the child folders of `root` whose name matches `pattern`, ascending."""
+    fs, path, _ = _fs(spark, root)
     if not fs.exists(path):
         return []
-    found = []
-    for status in fs.listStatus(path):
-        m = pattern.match(status.getPath().getName())
-        if m and status.isDirectory():
-            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            found.append((int(m.group(1)), done))
-    return sorted(found)
+    names = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
+    return sorted(int(m.group(1)) for m in map(pattern.match, names) if m)
+
+
+def _is_complete(spark: SparkSession, root: str, version: int) -> bool:
+    fs, path, jvm = _fs(spark, version_path(root, version))
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers under `root` whose write completed, ascending."""
-    return [n for n, done in _children(spark, root, _VERSION) if done]
+    return [v for v in _children(spark, root, _VERSION) if _is_complete(spark, root, v)]
+
+
+def newest_version(spark: SparkSession, root: str) -> int | None:
+    """The last version under `root` whose write completed; older ones aren't looked at."""
+    return next((v for v in reversed(_children(spark, root, _VERSION)) if _is_complete(spark, root, v)), None)
 
 
 def version_path(root: str, version: int) -> str:
@@ -46,8 +51,8 @@ def version_path(root: str, version: int) -> str:
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest committed version, or None when nothing was committed yet."""
-    versions = committed_versions(spark, root)
-    return spark.read.parquet(version_path(root, versions[-1])) if versions else None
+    version = newest_version(spark, root)
+    return None if version is None else spark.read.parquet(version_path(root, version))
 
 
 def commit(df: DataFrame, root: str) -> DataFrame:
@@ -58,7 +63,7 @@ def commit(df: DataFrame, root: str) -> DataFrame:
     """
     spark = df.sparkSession
     existing = _children(spark, root, _VERSION)
-    target = version_path(root, (existing[-1][0] + 1) if existing else 1)
+    target = version_path(root, existing[-1] + 1 if existing else 1)
     df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
@@ -79,9 +84,9 @@ def commit_epoch(df: DataFrame, root: str, epoch: int) -> None:
 def read_epochs(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest complete version of every epoch under `root`, as one table."""
     paths = []
-    for epoch, _ in _children(spark, root, _EPOCH):
+    for epoch in _children(spark, root, _EPOCH):
         folder = f"{root.rstrip('/')}/epoch={epoch}"
-        versions = committed_versions(spark, folder)
-        if versions:
-            paths.append(version_path(folder, versions[-1]))
+        version = newest_version(spark, folder)
+        if version is not None:
+            paths.append(version_path(folder, version))
     return spark.read.parquet(*paths) if paths else None

@@ -27,7 +27,7 @@ def cleaned_stream(spark: SparkSession, export_path: str, max_files_per_trigger:
 
 
 def start_ingest_stream(spark: SparkSession, export_path: str, work_dir: str,
-                        max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append cleaned rows to `<work_dir>/reviews` until the input present now is consumed."""
     return (cleaned_stream(spark, export_path, max_files_per_trigger).writeStream
             .format("parquet").outputMode("append")
@@ -37,7 +37,7 @@ def start_ingest_stream(spark: SparkSession, export_path: str, work_dir: str,
 
 
 def start_monthly_counts_stream(spark: SparkSession, export_path: str, work_dir: str,
-                                max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                                max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep (month, sentiment, review_count) current; each micro-batch commits a snapshot version.
 
     The aggregation state holds one counter per (month, label), so complete

@@ -20,7 +20,7 @@ from revlens.streaming.sources import read_table_stream
 
 
 def start_merge_stream(spark: SparkSession, updates_path: str, work_dir: str,
-                       max_files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the stream; changes land in `<work_dir>/changes`, rejects in `<work_dir>/quarantine`."""
     def apply(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()

@@ -17,7 +17,7 @@ from revlens.streaming.sources import read_table_stream
 
 
 def start_scoring_stream(spark: SparkSession, requests_path: str, model_dir: str, work_dir: str,
-                         max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     model = SentimentModel.load(spark, model_dir)
 
     def score(batch: DataFrame, epoch_id: int) -> None:

@@ -12,7 +12,8 @@ def read_table_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
     `path` may be a table folder or a single Parquet file; a file is streamed from
     its folder with a name filter, since streaming sources watch folders. Files are
-    taken oldest first, so arrival order is kept.
+    taken oldest first, so arrival order is kept. `max_files_per_trigger` bounds a
+    micro-batch; without it, one takes all files that have arrived.
     """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("latestFirst", False)

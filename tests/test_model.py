@@ -68,7 +68,7 @@ def fitted(spark, sf_mid):
 
 
 def test_model_beats_majority_and_reloads(spark, fitted):
-    conf = model_jobs._holdout_confusion(fitted)
+    conf = model_jobs.holdout_confusion(model_jobs._scored_holdout(fitted))
     m = evaluation.evaluation_metrics(conf).first()
     # Always answering Positive has macro F1 = F1(Positive) / 3 < 1/3.
     assert m.f1_macro > 1 / 3

@@ -8,7 +8,7 @@ import shutil
 import pyarrow.parquet as pq
 
 from revlens.operators import cleaning
-from revlens.plans import model_jobs
+from revlens.plans import model_jobs, stream_jobs
 from revlens.sources import snapshots
 from revlens.streaming.ingest import start_ingest_stream, start_monthly_counts_stream
 from revlens.streaming.scoring import scored_requests, start_scoring_stream
@@ -44,13 +44,13 @@ def _two_phase(scratch: str, src: str, start):
 
 def test_stream_ingest_equals_batch_after_restart(spark, odd_dir, scratch_dir):
     src = os.path.join(odd_dir, "review_export.parquet")
-    work = _two_phase(scratch_dir, src, lambda i, w: start_ingest_stream(spark, i, w))
+    work = _two_phase(scratch_dir, src, lambda i, w: start_ingest_stream(spark, i, w, max_files_per_trigger=1))
     assert_matches_sql(spark.read.parquet(f"{work}/reviews"), cleaning.REVIEWS_SQL, odd_dir)
 
 
 def test_monthly_stream_counts_after_restart(spark, sf_mid, scratch_dir):
     src = os.path.join(sf_mid, "review_export.parquet")
-    work = _two_phase(scratch_dir, src, lambda i, w: start_monthly_counts_stream(spark, i, w))
+    work = _two_phase(scratch_dir, src, lambda i, w: start_monthly_counts_stream(spark, i, w, max_files_per_trigger=1))
     sql = (f"WITH reviews AS ({cleaning.REVIEWS_SQL}) SELECT strftime(review_date, '%Y-%m') AS month, sentiment, "
            f"count(*)::BIGINT AS review_count FROM reviews GROUP BY 1, 2")
     assert_matches_sql(snapshots.read_current(spark, f"{work}/counts"), sql, sf_mid)
@@ -59,8 +59,16 @@ def test_monthly_stream_counts_after_restart(spark, sf_mid, scratch_dir):
 def test_scoring_stream_equals_batch_after_restart(spark, sf_mid, scratch_dir):
     run = model_jobs.fit(spark, sf_mid)
     src = os.path.join(sf_mid, "scoring_requests.parquet")
-    work = _two_phase(scratch_dir, src, lambda i, w: start_scoring_stream(spark, i, run.model_dir, w))
+    work = _two_phase(scratch_dir, src, lambda i, w: start_scoring_stream(spark, i, run.model_dir, w, 1))
     streamed = scored_requests(spark, work).select("request_id", "predicted_sentiment")
     batch = model_jobs.score_new_text(spark, sf_mid, model_dir=run.model_dir)
     assert streamed.count() == batch.count()
     assert normalized(streamed.collect()) == normalized(batch.collect())
+
+
+def test_scoring_job_keeps_its_model_after_restart(spark, sf_mid, scratch_dir):
+    first = model_jobs.fit(spark, sf_mid).model_dir
+    out = os.path.join(scratch_dir, "out")
+    before = stream_jobs.scoring_request_stream(spark, sf_mid, out, first)
+    again = stream_jobs.scoring_request_stream(spark, sf_mid, out, model_dir="/no/such/model")
+    assert normalized(before.collect()) == normalized(again.collect())
