@@ -63,7 +63,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id"
     """(key, places): the line numbers, from 0, to drop from each document that repeats lines.
 
     Lines count as the same if at most 1 - `similarity` of their normalised characters must
-    change and their SimHashes differ in at most 3 bits; groups join all that are linked. The
+    change and their SimHashes share two blocks, as all do that differ in at most 3 bits;
+    groups join all that are linked. The
     occurrence with the smallest key, then the first in its document, stays. Lines without
     letters or digits are never dropped. Rows need a key that no other row has.
     """
