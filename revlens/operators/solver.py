@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 from pyspark import StorageLevel
@@ -25,21 +24,15 @@ _MEMORY = 20  # steps that the estimate of the curvature remembers
 _BLOCK_ENTRIES = 1 << 20
 
 
-class Block(NamedTuple):
-    """Some instances: the row, term and value of each non-zero entry, and each row's label and weight."""
-
-    rows: np.ndarray
-    terms: np.ndarray
-    values: np.ndarray
-    labels: np.ndarray
-    weights: np.ndarray
+# Some instances: the row, term and value of each non-zero entry, then each row's label and weight.
+Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 def _block(instances: list[Row]) -> Block:
-    return Block(np.repeat(np.arange(len(instances)), [len(r.terms) for r in instances]),
-                 np.concatenate([np.asarray(r.terms, np.int32) for r in instances]),
-                 np.concatenate([np.asarray(r.values, np.float64) for r in instances]),
-                 np.array([r.label for r in instances]), np.array([r.weight for r in instances]))
+    return (np.repeat(np.arange(len(instances)), [len(r.terms) for r in instances]),
+            np.concatenate([np.asarray(r.terms, np.int32) for r in instances]),
+            np.concatenate([np.asarray(r.values, np.float64) for r in instances]),
+            np.array([r.label for r in instances]), np.array([r.weight for r in instances]))
 
 
 def _blocks(instances: Iterable[Row]) -> Iterator[Block]:
@@ -59,16 +52,17 @@ def block_loss(block: Block, coefs: np.ndarray) -> np.ndarray:
 
     `coefs` has a row for each label and a column for each term; the last column holds the intercepts.
     """
-    n = len(block.labels)
-    scores = np.stack([np.bincount(block.rows, block.values * c[block.terms], n) + c[-1] for c in coefs])
+    rows, terms, values, labels, weights = block
+    n = len(labels)
+    scores = np.stack([np.bincount(rows, values * c[terms], n) + c[-1] for c in coefs])
     scores -= scores.max(0)
     log_sum = np.log(np.exp(scores).sum(0))
-    own = (block.labels, np.arange(n))
-    loss = block.weights @ (log_sum - scores[own])
+    own = (labels, np.arange(n))
+    loss = weights @ (log_sum - scores[own])
     excess = np.exp(scores - log_sum)
     excess[own] -= 1
-    excess *= block.weights
-    gradient = [np.append(np.bincount(block.terms, block.values * e[block.rows], coefs.shape[1] - 1), e.sum())
+    excess *= weights
+    gradient = [np.append(np.bincount(terms, values * e[rows], coefs.shape[1] - 1), e.sum())
                 for e in excess]
     return np.concatenate(([loss], *gradient))
 
