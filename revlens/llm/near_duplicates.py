@@ -54,7 +54,8 @@ def sketches(tokens: list[str]) -> np.ndarray:
     if not fresh.all():  # the n-th occurrence of a shingle counts as a shingle of its own
         at = np.arange(len(grams))
         occurrence = at - np.maximum.accumulate(np.where(fresh, at, 0))
-        grams[order] = scramble(ranked + occurrence.astype(np.uint64) * np.uint64(0x632BE59BD9B4E019))
+        later = scramble(ranked + occurrence.astype(np.uint64) * np.uint64(0x632BE59BD9B4E019))
+        grams[order] = np.where(occurrence > 0, later, ranked)  # first ones match those of texts without repeats
 
     least = np.zeros((SKETCHES, 0), np.uint64)  # upper half: hash, lower half: place in the text
     for start in range(0, len(grams), _PIECE):
