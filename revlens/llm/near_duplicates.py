@@ -3,8 +3,10 @@
 A document's shingles of five words are labelled with their occurrence, so that repeats
 differ. Each of several sketches takes the few shingles with the smallest hashes and
 keeps them in the order of the text. Two documents agree in a sketch with a likelihood
-that falls with their edit distance, not just with the shingles they lack. Documents that
-share a sketch are aligned word by word within a band.
+that falls with their edit distance, not just with the shingles they lack. In a short
+text a few changed words leave no shingle of five words, so short texts also get sketches
+of pairs of words and of single words. Documents that share a sketch are aligned word by
+word within a band.
 """
 
 from __future__ import annotations
@@ -23,11 +25,12 @@ from revlens.llm.linking import link_candidates
 from revlens.llm.rolling import Substrings, scramble
 from revlens.llm.tables import written
 
-SHINGLE = 5
-# Documents with 0.8 of their shingles in common agree in a sketch with a likelihood of 0.8 ** 11, so in at
-# least one of 80 in 999 of 1,000 cases. With half of them in common, 1 pair in 25 becomes a candidate.
 SKETCHES = 80
-PICKED = 11
+# (words of a shingle, shingles picked for a sketch, words of the longest text that gets such sketches).
+# Long documents with 0.8 of their shingles in common agree in a sketch with a likelihood of 0.8 ** 11, so in at
+# least one of 80 in 999 of 1,000 cases; at 60 words in 995. With half of them in common, 1 pair in 25 becomes a
+# candidate.
+_KINDS = ((5, 11, None), (2, 3, 60), (1, 3, 20))
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, SKETCHES, dtype=np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
 _UPPER = np.uint64(0xFFFFFFFF00000000)
 _PIECE = 1 << 13  # shingles hashed at a time, to bound memory
@@ -39,15 +42,21 @@ def words(text: str | None) -> list[str]:
 
 
 def sketches(tokens: list[str]) -> np.ndarray:
-    """One hash for each sketch; a text under five words is one shingle, one without words has no sketch."""
+    """One hash for each sketch, more for short texts; a text without words has no sketch."""
     if not tokens:
         return np.zeros(0, np.int64)
     data = np.frombuffer(" ".join(tokens).encode("utf-8", "replace") + b" ", np.uint8)
     ends = np.flatnonzero(data == 32)
     starts = np.concatenate(([0], ends[:-1] + 1))
-    last = ends[SHINGLE - 1:] if len(ends) >= SHINGLE else ends[-1:]
-    grams = Substrings(data).between(starts[:len(last)], last)
+    text = Substrings(data)
+    return np.concatenate([_drawn(_shingles(text, starts, ends, size), picked)
+                           for size, picked, longest in _KINDS if longest is None or len(tokens) <= longest])
 
+
+def _shingles(text: Substrings, starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """A hash for each run of `size` words, in the order of the text; a shorter text is one run."""
+    last = ends[size - 1:] if len(ends) >= size else ends[-1:]
+    grams = text.between(starts[:len(last)], last)
     order = np.argsort(grams, kind="stable")
     ranked = grams[order]
     fresh = np.concatenate(([True], ranked[1:] != ranked[:-1]))
@@ -56,14 +65,18 @@ def sketches(tokens: list[str]) -> np.ndarray:
         occurrence = at - np.maximum.accumulate(np.where(fresh, at, 0))
         later = scramble(ranked + occurrence.astype(np.uint64) * np.uint64(0x632BE59BD9B4E019))
         grams[order] = np.where(occurrence > 0, later, ranked)  # first ones match those of texts without repeats
+    return grams
+
 
+def _drawn(grams: np.ndarray, picked: int) -> np.ndarray:
+    """For each sketch, one hash of the `picked` shingles that come first in its order."""
     least = np.zeros((SKETCHES, 0), np.uint64)  # upper half: hash, lower half: place in the text
     for start in range(0, len(grams), _PIECE):
         piece = grams[start:start + _PIECE]
         places = np.arange(start, start + len(piece), dtype=np.uint64)
         least = np.hstack((least, piece * _FACTORS & _UPPER | places))
-        if least.shape[1] > PICKED:
-            least = np.partition(least, PICKED - 1, 1)[:, :PICKED]
+        if least.shape[1] > picked:
+            least = np.partition(least, picked - 1, 1)[:, :picked]
     places = np.sort(least & ~_UPPER, 1).astype(np.int64)
     out = np.arange(SKETCHES, dtype=np.uint64)
     for column in grams[places].T:  # in the order of the text
