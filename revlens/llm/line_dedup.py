@@ -1,9 +1,9 @@
 """Removing repeated and nearly repeated lines across documents.
 
-Lines are normalised and grouped by their text, and each distinct one gets a SimHash of
-its words. Hashes that differ in few bits agree on some blocks of bits; lines that share
-those blocks are compared by edit distance. Of every group of linked lines one occurrence
-stays. All of it runs as built-in expressions.
+Lines are normalised and grouped by their text, and each distinct one gets several MinHashes
+of its pairs of neighbouring words. Lines that agree in two MinHashes of a set are compared
+by edit distance. Of every group of linked lines one occurrence stays. All of it runs as
+built-in expressions.
 """
 
 from __future__ import annotations
@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 from revlens.llm.linking import link_candidates
 from revlens.llm.tables import written
 
-# Hashes of 63 bits in 5 blocks: at most 3 differing bits leave 2 blocks the same.
-_BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 12), (51, 12))
-_SAME_BLOCKS = 2
-# Three counters of 21 bits fit one number, so 21 sums count the 63 bits.
-_LANE = 21
-_LANES = 1 | 1 << _LANE | 1 << 2 * _LANE
+# Lines that differ in a fifth of their words have about 0.4 of their pairs of words in common. They agree in two
+# MinHashes of at least one set in more than 98 of 100 cases; with a tenth of the words changed nearly always.
+_SETS = 6
+_SET_SIZE = 4
+_SHORT = 8  # lines of up to so many words also count by their single words
 
 
 def normalised(line) -> F.Column:
@@ -29,33 +28,23 @@ def normalised(line) -> F.Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
 
 
-def _simhash(lines: DataFrame) -> DataFrame:
-    """(line, simhash) from (line, norm).
-
-    The features are the words and the pairs of neighbouring words, an odd number. A bit is
-    set if most features have it set in their hash.
-    """
+def _minhashes(lines: DataFrame) -> DataFrame:
+    """(line, m0, m1, ...) from (line, norm)."""
     tokens = F.split("norm", " ")
-    pairs = lines.select("line", F.explode(F.arrays_zip(tokens.alias("a"), F.slice(tokens, F.lit(2), F.size(tokens)).alias("b")))
-                         .alias("p"))
-    hashed = pairs.select("line", F.xxhash64("p.a").alias("one"),
-                          F.when(F.col("p.b").isNotNull(), F.xxhash64("p.a", "p.b")).otherwise(0).alias("two"))
-    sums = [F.sum(F.expr(f"(shiftrightunsigned(one, {i}) & {_LANES}L) + (shiftrightunsigned(two, {i}) & {_LANES}L)"))
-            .alias(f"s{i}") for i in range(_LANE)]
-    counted = hashed.groupBy("line").agg(F.count("*").alias("n"), *sums)
-    bits = [F.expr(f"shiftleft(CAST((shiftrightunsigned(s{i}, {_LANE * lane}) & {(1 << _LANE) - 1}L) >= n AS BIGINT), "
-                   f"{i + _LANE * lane})") for i in range(_LANE) for lane in range(3)]
-    while len(bits) > 1:
-        bits = [a.bitwiseOR(b) for a, b in zip(bits[::2], bits[1::2])] + bits[len(bits) // 2 * 2:]
-    return counted.select("line", bits[0].alias("simhash"))
+    pairs = lines.select("line", (F.size(tokens) <= _SHORT).alias("short"), F.explode(F.arrays_zip(
+        tokens.alias("a"), F.slice(tokens, F.lit(2), F.size(tokens)).alias("b"))).alias("p"))
+    both = F.xxhash64("p.a", "p.b")
+    hashed = pairs.select("line", F.explode(F.when(F.col("short"), F.array(both, F.xxhash64("p.a")))
+                                            .otherwise(F.array(both))).alias("feature"))
+    return hashed.groupBy("line").agg(*(F.min(F.xxhash64("feature", F.lit(i))).alias(f"m{i}")
+                                        for i in range(_SETS * _SET_SIZE)))
 
 
 def _buckets(lines: DataFrame) -> DataFrame:
-    """(bucket, id): one bucket for each choice of blocks that may agree."""
-    keys = []
-    for n, chosen in enumerate(combinations(_BLOCKS, _SAME_BLOCKS)):
-        mask = sum(((1 << size) - 1) << at for at, size in chosen)
-        keys.append(F.xxhash64(F.lit(n), F.col("simhash").bitwiseAND(F.lit(mask))))
+    """(bucket, id): one bucket for each two MinHashes of a set."""
+    chosen = [two for first in range(0, _SETS * _SET_SIZE, _SET_SIZE)
+              for two in combinations(range(first, first + _SET_SIZE), 2)]
+    keys = [F.xxhash64(F.lit(n), f"m{i}", f"m{j}") for n, (i, j) in enumerate(chosen)]
     return lines.select(F.explode(F.array(*keys)).alias("bucket"), F.col("line").alias("id"))
 
 
@@ -63,10 +52,10 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id"
     """(key, places): the line numbers, from 0, to drop from each document that repeats lines.
 
     Lines count as the same if at most 1 - `similarity` of their normalised characters must
-    change and their SimHashes share two blocks, as all do that differ in at most 3 bits;
-    groups join all that are linked. The
-    occurrence with the smallest key, then the first in its document, stays. Lines without
-    letters or digits are never dropped. Rows need a key that no other row has.
+    change; groups join all that are linked. Lines that share few pairs of words, because
+    many of their words differ by a letter, may be missed. The occurrence with the smallest
+    key, then the first in its document, stays. Lines without letters or digits are never
+    dropped. Rows need a key that no other row has.
     """
     lines = docs.select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("place", "body"))
     lines = lines.withColumn("norm", normalised("body")).filter("norm != ''")
@@ -79,7 +68,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id"
         return F.call_function("levenshtein", x["norm"], y["norm"], few) >= 0
 
     texts = distinct.select(F.col("line").alias("id"), F.length("norm").alias("size"), "norm")
-    groups = link_candidates(_buckets(_simhash(distinct)), texts, similarity, near)
+    groups = link_candidates(_buckets(_minhashes(distinct)), texts, similarity, near)
     placed = lines.select("doc", "place", "line").join(groups.withColumnRenamed("id", "line"), "line", "left").select(
         "doc", "place", F.coalesce("root", "line").alias("root"))
     kept = placed.groupBy("root").agg(F.min(F.struct("doc", "place")).alias("kept"), F.count("*").alias("n"))
