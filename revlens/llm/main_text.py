@@ -20,6 +20,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements that never hold article text.
 SKIPPED = frozenset("""aside audio button canvas datalist dialog embed fieldset footer form head iframe
     input label menu nav noscript object optgroup option script select style svg template textarea title video""".split())
+# Of these, some pages put one around everything.
+WRAPPERS = frozenset(("form", "fieldset"))
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby s
     samp small span strike strong sub sup time tt u var wbr""".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -33,6 +35,8 @@ FURNITURE = re.compile(
     r"|complementary|contentinfo|cookie|cookies|consent|disqus|footer|masthead|menu|modal|nav|navbar|navigation"
     r"|newsletter|notice|notices|popup|promo|promoted|promotion|related|search|share|sharing|sidebar|signup|social"
     r"|sponsor|sponsored|subscribe|toolbar|widget)(?:$|[\s_-]|\d)", re.I)
+# Readers' comments may be longer than the article, so their length doesn't tell that they hold it.
+COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus)(?:$|[\s_-]|\d)", re.I)
 SPACES = re.compile(r"\s+")
 
 
@@ -40,12 +44,14 @@ class _Tree(HTMLParser):
     """Elements in page order, each with its parent, and the text pieces each holds.
 
     Missing end tags are tolerated: an end tag closes every element opened since its
-    start tag, and a new paragraph or list item ends the one before it.
+    start tag, and a new paragraph or list item ends the one before it. Once closed,
+    `skipped` says which elements are page furniture or lie within some.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.names, self.parents, self.skipped = ["#page"], [-1], [False]
+        self.doubtful: dict[int, bool] = {}  # furniture unless it wraps the article; False for readers' comments
         self.pieces: list[tuple[int, str]] = []
         self.open = [0]
 
@@ -66,14 +72,14 @@ class _Tree(HTMLParser):
         parent = self.open[-1]
         said = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        furniture = tag in SKIPPED or hidden or tag not in ("html", "body", "article", "main") and FURNITURE.search(said)
+        furniture = hidden or tag in SKIPPED and tag not in WRAPPERS
         if tag == "header":  # of the page, unless it heads the article itself
             furniture = furniture or not any(self.names[i] in ("article", "main") for i in self.open)
-        elif tag == "article" and FURNITURE.search(said):
-            furniture = True
+        if tag in WRAPPERS or tag not in ("html", "body", "main") and FURNITURE.search(said):
+            self.doubtful[len(self.names)] = not COMMENTS.search(said)
         self.names.append(tag)
         self.parents.append(parent)
-        self.skipped.append(self.skipped[parent] or bool(furniture))
+        self.skipped.append(self.skipped[parent] or furniture)
         if tag not in VOID:
             self.open.append(len(self.names) - 1)
         elif tag in ("br", "hr"):
@@ -91,6 +97,37 @@ class _Tree(HTMLParser):
     def handle_data(self, data):
         self.pieces.append((self.open[-1], data))
 
+    def close(self):
+        super().close()
+        if self.doubtful:
+            self._skip_doubtful()
+
+    def _skip_doubtful(self) -> None:
+        """Skip doubtful elements, but none that holds the page's article or most of its unlinked text."""
+        n = len(self.names)
+        linked, own = [False] * n, [0] * n
+        for i in range(1, n):
+            linked[i] = linked[self.parents[i]] or self.names[i] == "a"
+        for i, text in self.pieces:
+            if not self.skipped[i] and not linked[i]:
+                own[i] += len(text) - text.count(" ") - text.count("\n")
+        plain = own.copy()
+        for i in range(n - 1, 0, -1):
+            plain[self.parents[i]] += plain[i]
+        wraps = {i for i, may in self.doubtful.items() if may and 2 * plain[i] > plain[0]}
+        inside = [False] * n
+        for i in range(1, n):
+            inside[i] = inside[self.parents[i]] or i in self.doubtful and i not in wraps
+        outside = sum(size for size, within in zip(own, inside) if not within)
+        articles = [i for i in range(n) if self.names[i] in ("article", "main") and i not in self.doubtful]
+        at = max(articles, key=plain.__getitem__, default=0)
+        if inside[at] and plain[at] > outside:  # else the article lies outside, and this is a teaser
+            while at > 0:
+                wraps.add(at)
+                at = self.parents[at]
+        for i in range(1, n):
+            self.skipped[i] = self.skipped[i] or self.skipped[self.parents[i]] or i in self.doubtful and i not in wraps
+
 
 def _densities(tree: _Tree) -> tuple[list[float], list[float]]:
     """Each element's composite density, and the sum of its children's densities."""
