@@ -45,7 +45,10 @@ _CLASS_OF = {ch: cls for cls in _CLASSES for ch in cls}
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _NAMES = "|".join(sorted(_NAME_LIST, key=len, reverse=True))
 _LETTER, _CAPITALS = r"[^\W\d_]", "A-ZÀ-ÖØ-ÞА-ЯΆ-Ώ"
-_PERSON = rf"\b(?=[{_CAPITALS}])(?:{_NAMES}) [{_CAPITALS}]{_LETTER}+(?:['’-]{_LETTER}+)*"
+_FAMILY = rf"[{_CAPITALS}]{_LETTER}+(?:(?!['’]s\b)['’-]{_LETTER}+)*"
+# A given name, then initials or further given names, then one or two family names.
+_PERSON = (rf"\b(?=[{_CAPITALS}])(?:{_NAMES})(?: (?:[{_CAPITALS}]\.|(?:{_NAMES})(?= [{_CAPITALS}])))*"
+           rf" {_FAMILY}(?: {_FAMILY})?")
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in {
     "email": r"(?<![\w.+-])[\w+-]+(?:\.[\w+-]+)*@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}",
     "aws": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
@@ -63,12 +66,26 @@ ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in {
 # Only texts with one of these characters can hold anything but a name.
 _TELLING = re.compile(r"[\d@=:]")
 _PERSON_ONLY = re.compile(f"(?P<person>{_PERSON})")
+_NAME = re.compile(rf"\b{_FAMILY}")
 
 
-def entities(text: str | None) -> Iterator[re.Match]:
-    """The private values of a text in order; each match's `lastgroup` is its kind."""
+def entities(text: str | None) -> Iterator[tuple[str, int, int]]:
+    """(kind, start, end) of the private values of a text in order.
+
+    Once a person is named in full, each of their names counts wherever it stands alone.
+    """
     text = text or ""
-    return (ENTITY if _TELLING.search(text) else _PERSON_ONLY).finditer(text)
+    found = [(m.lastgroup, *m.span()) for m in (ENTITY if _TELLING.search(text) else _PERSON_ONLY).finditer(text)]
+    names = {part for kind, start, end in found if kind == "person" for part in text[start:end].split(" ") if part[-1] != "."}
+    last = 0
+    for kind, start, end in [*found, ("", len(text), len(text))]:
+        if names:
+            for m in _NAME.finditer(text, last, start):
+                if m[0] in names:
+                    yield "person", *m.span()
+        if kind:
+            yield kind, start, end
+        last = end
 
 
 class Surrogates:
@@ -130,11 +147,14 @@ class Surrogates:
         names = sorted(GIVEN_NAMES[_NAME_LIST[name]], key=lambda x: self._number("given", x))
         return names[(names.index(name) + 1) % len(names)]
 
+    def _name(self, name: str) -> str:
+        """One part of a person's name; the same whether it stands alone or in the full name."""
+        return self._given(name) if name in _NAME_LIST else self._walk(name, lambda x: self._shift(x, "family"))
+
     def replace(self, kind: str, value: str) -> str:
         """The surrogate of one value of the given kind."""
         if kind == "person":
-            given, _, family = value.partition(" ")
-            return self._given(given) + (" " + self._walk(family, lambda x: self._shift(x, "family")) if family else "")
+            return " ".join(map(self._name, value.split(" ")))
         if kind == "ip":
             return self._walk(value, self._ip)
         if kind == "card":
@@ -188,15 +208,15 @@ def replace_private(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
 
         def one(body):
             out, found, last = [], [], 0
-            for m in entities(body):
-                what = (m.lastgroup, m[0])
+            for kind, start, end in entities(body):
+                what = (kind, body[start:end])
                 if what not in seen:
                     if len(seen) > 100_000:
                         seen.clear()
                     seen[what] = by.replace(*what)
-                out += [body[last:m.start()], seen[what]]
-                last = m.end()
-                found.append({"kind": m.lastgroup, "start": m.start(), "length": last - m.start(), "surrogate": seen[what]})
+                out += [body[last:start], seen[what]]
+                last = end
+                found.append({"kind": kind, "start": start, "length": end - start, "surrogate": seen[what]})
             return (body if not found else "".join(out) + body[last:]), found
 
         return pd.DataFrame([one(t) for t in texts], columns=["text", "entities"])
