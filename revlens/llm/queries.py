@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import (byte_shards, decontamination, language_id, line_dedup, main_text, near_duplicates, repeated_text,
-                         source_mix, surrogates, vector_search)
+from revlens.llm import (byte_shards, decontamination, hard_negatives, language_id, line_dedup, main_text, near_duplicates,
+                         repeated_text, source_mix, surrogates, toxicity, vector_search, whitening)
 from revlens.llm.tables import documents
 from revlens.sources.tables import read_table
 
@@ -76,3 +76,24 @@ def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates of every document."""
     return near_duplicates.near_duplicate_groups(documents(spark, tables_dir))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic; the labels of a fifth of them are held out of the training."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    held_out = toxicity.held_out("doc_id")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.fit(docs.filter(~held_out).join(labels, "doc_id"))
+    return toxicity.score(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+
+
+def hard_negatives_of_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh has its label moved on by one, as label noise."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(vectors.withColumn("label", noisy), F.col("vec_id") % 100 == 0)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on the sixteen directions of most variance, each scaled to variance one."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
