@@ -82,8 +82,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every document is toxic; the labels of a fifth of them are held out of the training."""
     docs = documents(spark, tables_dir).select("doc_id", "text")
     held_out = toxicity.held_out("doc_id")
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.filter(~held_out).join(labels, "doc_id"))
+    model = toxicity.fit(docs.filter(~held_out), read_table(spark, tables_dir, "labels"))
     return toxicity.score(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
 
 

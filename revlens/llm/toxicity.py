@@ -21,6 +21,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.llm.tables import written
+
 TOXIC_BYTES, ORDINARY_BYTES = 1 << 10, 1 << 14
 _WINDOW = re.compile(r"\w{1,32}")
 # Follows every window and ends both dictionaries: the compressor finds no match within its
@@ -132,21 +134,28 @@ def _calibrated(model: ToxicityModel, counted: list[tuple[bool, int, dict[Cell,
     return model
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows: int = 20_000) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
+        max_rows: int = 20_000) -> ToxicityModel:
     """Fit on about `max_rows` different texts of each label at most, picked by a hash of the text.
 
-    Rows with a null text or a label other than 0 and 1 are not used; equal texts with one
-    label count once. Three quarters of the texts build the dictionaries, the others
-    calibrate. Without texts of both labels there, every score is 0.5 or below and alike for all texts.
+    `labels` has the key and a label, 1 for toxic. Rows with a null text or a label other than
+    0 and 1 are not used; equal texts with one label count once. Three quarters of the texts
+    build the dictionaries, the others calibrate. Without texts of both labels there, every
+    score is 0.5 or below and alike for all texts.
     """
-    rows = (labelled.filter(F.col(text).isNotNull() & F.col(label).isin(0, 1))
-            .select(F.col(text).alias("text"), (F.col(label) == 1).alias("toxic"))
-            .withColumn("pick", F.xxhash64("text")))
-    keys = rows.select("toxic", "pick").distinct()
-    sizes = keys.groupBy("toxic").count()  # two rows
-    rows = (rows.join(F.broadcast(sizes), "toxic")
-            .filter(F.pmod("pick", F.lit(1 << 30)) * F.col("count") < F.lit(max_rows << 30))
-            .dropDuplicates(["toxic", "pick"]).withColumn("calibrates", F.pmod(F.shiftright("pick", 32), F.lit(4)) == 0))
+    pick = F.xxhash64(F.col(text))
+    known = labels.filter(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), (F.col(label) == 1).alias("toxic"))
+    named = (docs.filter(F.col(text).isNotNull()).select(F.col(key).alias("key"), pick.alias("pick")).join(known, "key")
+             .groupBy("toxic", "pick").agg(F.min("key").alias("key")))
+    named = written(named, "labelled-texts")
+    sizes = named.groupBy("toxic").count()  # two rows
+    chosen = (named.join(F.broadcast(sizes), "toxic")
+              .filter(F.pmod("pick", F.lit(1 << 30)) * F.col("count") < F.lit(max_rows << 30)).drop("count"))
+    # Only the chosen texts, bounded by `max_rows`, are moved; they are read several times below.
+    rows = (docs.select(F.col(key).alias("key"), F.col(text).alias("text"), pick.alias("pick"))
+            .join(F.broadcast(chosen), ["key", "pick"]).dropDuplicates(["toxic", "pick"])
+            .select("toxic", "text", (F.pmod(F.shiftright("pick", 32), F.lit(4)) == 0).alias("calibrates")))
+    rows = written(rows, "training-texts")
 
     builds = rows.filter(~F.col("calibrates"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)\w{1,32}"), F.lit(0)))

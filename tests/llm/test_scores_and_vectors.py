@@ -32,12 +32,21 @@ def toxic(rng, n):
     return " ".join(words)
 
 
+def fitted(spark, labelled):
+    """A model of (text, label) pairs; the key of the last row is null, and the first label is given twice."""
+    keys = [*range(len(labelled) - 1), None][-len(labelled):] if labelled else []
+    docs = spark.createDataFrame([(k, t, "en", 1) for k, (t, _) in zip(keys, labelled)], "doc_id long, text string, pick string, toxic int")
+    labels = spark.createDataFrame([(k, y, "x") for k, (_, y) in zip(keys[:1] + keys, labelled[:1] + labelled)],
+                                   "doc_id long, toxic int, text string")
+    return toxicity.fit(docs.repartition(3), labels)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(1)
     texts = [(toxic(rng, rng.randint(20, 200)), 1) if i % 4 == 0 else (plain(rng, rng.randint(20, 200)), 0) for i in range(800)]
     odd = [(None, 1), ("", 0), (plain(rng, 30), None), (texts[0][0], 1), (texts[0][0], 1)]
-    return toxicity.fit(spark.createDataFrame(texts + odd, "text string, toxic int").repartition(3))
+    return fitted(spark, texts + odd)
 
 
 def test_toxic_texts_are_told_from_ordinary_ones(spark, model):
@@ -61,7 +70,7 @@ def test_odd_texts_are_scored_too(spark, model):
 
 @pytest.mark.parametrize("texts", [[], [("one", 1)], [("one", 0), ("two", 0)], [(None, 1), ("a b", 5)]])
 def test_without_both_labels_all_texts_score_alike(spark, texts):
-    model = toxicity.fit(spark.createDataFrame(texts, "text string, toxic int"))
+    model = fitted(spark, texts)
     got = toxicity.score(spark.createDataFrame([("x",), ("you dunce",), (None,)], "text string"), model).collect()
     assert len({r.score for r in got}) == 1 and all(r.predicted == 0 for r in got)
 
