@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import cleaning, profiling, summaries
 from revlens.session import new_work_dir
+from revlens.sources.csv_landing import read_export_csv
 from revlens.sources.sinks import write_table
 from revlens.sources.tables import review_export, review_export_archive
 
@@ -23,6 +24,12 @@ def review_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return write_table(cleaned_reviews(spark, tables_dir), os.path.join(out_dir, "reviews"))
 
 
+def csv_ingest(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the export's CSV files, under their original headers, and write R as a Parquet table."""
+    out_dir = out_dir or new_work_dir(spark, "csv_ingest")
+    return write_table(cleaning.clean_reviews(read_export_csv(spark, csv_path)), os.path.join(out_dir, "reviews"))
+
+
 def cleaning_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the rows cleaning drops, with their reasons, to a quarantine table."""
     out_dir = out_dir or new_work_dir(spark, "cleaning_rejects")
