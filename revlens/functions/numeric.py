@@ -28,3 +28,15 @@ def rounded_ratio(numerator: str, denominator: str, scale: int = 1, digits: int
 def percentage(count: str, total: str) -> Column:
     """100 * count / total as an unrounded double; null when total is 0."""
     return F.when(F.col(total) > 0, (F.lit(100.0) * F.col(count)) / F.col(total))
+
+
+def exact_order(numerator: str, denominator: str) -> list[Column]:
+    """Two whole numbers that order fractions from 0 to 2 exactly, and are equal for equal fractions only.
+
+    They are the first and the next 18 decimal places. Fractions with denominators up to
+    10**18 differ within these, while as doubles they might not. Both arguments are SQL
+    expressions of whole numbers; the second is positive.
+    """
+    shift, den = f"CAST({10 ** 18} AS DECIMAL(19,0))", f"CAST({denominator} AS DECIMAL(19,0))"
+    first = f"CAST({numerator} AS DECIMAL(19,0)) * {shift}"
+    return [F.expr(f"({first}) div {den}"), F.expr(f"(CAST(({first}) % {den} AS DECIMAL(19,0)) * {shift}) div {den}")]

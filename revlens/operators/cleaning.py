@@ -68,8 +68,8 @@ def is_valid() -> Column:
 
 
 def with_dedup_key(parsed: DataFrame) -> DataFrame:
-    """Add the digest of the raw identifying fields (with the trimmed brand)."""
-    cols = [F.col("brand") if c == "brand" else F.col(c) for c in DEDUP_COLUMNS]
+    """Add the digest of the raw identifying fields (with the trimmed brand); fields the export lacks are null."""
+    cols = [F.col(c) if c in parsed.columns else F.lit(None).cast("string") for c in DEDUP_COLUMNS]
     return parsed.withColumn(DEDUP_KEY, content_hash(*cols))
 
 

@@ -16,6 +16,7 @@ import json
 import os
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -129,7 +130,9 @@ class SentimentModel:
             try:
                 parts[name] = (spark.read.text(os.path.join(path, name)) if name == "meta"
                                else spark.read.parquet(os.path.join(path, name)))
-            except Exception as exc:
+            except AnalysisException as exc:
+                if exc.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 raise FileNotFoundError(f"saved model artifact '{name}' not found under {path}") from exc
         meta = json.loads(parts["meta"].first()["value"])
         return cls(parts["vocabulary"], parts["coefficients"], [float(b) for b in meta["intercepts"]])

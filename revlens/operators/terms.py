@@ -130,7 +130,7 @@ def negative_terms_approx(store: DataFrame, k: int = NEGATIVE_TERMS_K, error: fl
 
 # Reference SQL (DuckDB dialect).
 
-def _terms_ctes(docs_sql: str, key: str = "review_id") -> str:
+def terms_ctes(docs_sql: str, key: str = "review_id") -> str:
     """CTEs `docs` (given; with key columns and `mt`), `toks`, `doc_terms` and `occ`."""
     return f"""
 docs AS ({docs_sql}),
@@ -145,17 +145,17 @@ SELECT review_id, {model_text_sql('review_title', 'review_text')} AS model_text
 """
 
 REVIEW_TERMS_SQL = f"""
-WITH {_terms_ctes(f"SELECT review_id, {model_text_sql('review_title', 'review_text')} AS mt "
+WITH {terms_ctes(f"SELECT review_id, {model_text_sql('review_title', 'review_text')} AS mt "
                   f"FROM review_predictions")}
 SELECT review_id, term, count(*)::BIGINT AS occurrences FROM occ GROUP BY review_id, term
 """
 
-_NEGATIVE_DOCS_SQL = (f"SELECT review_id, product, {model_text_sql(chr(39) * 2, 'review_text')} AS mt "
+NEGATIVE_DOCS_SQL = (f"SELECT review_id, product, {model_text_sql(chr(39) * 2, 'review_text')} AS mt "
                       f"FROM review_predictions WHERE sentiment = 'Negative' AND review_text IS NOT NULL "
                       f"AND review_text <> ''")
 
 NEGATIVE_TERMS_SQL = f"""
-WITH {_terms_ctes(_NEGATIVE_DOCS_SQL)},
+WITH {terms_ctes(NEGATIVE_DOCS_SQL)},
 n AS (SELECT count(*) AS n FROM docs),
 w AS (SELECT term, count(*)::BIGINT AS count, count(DISTINCT review_id) AS df FROM occ GROUP BY term)
 SELECT * FROM (
@@ -165,7 +165,7 @@ WHERE rank <= 25
 """
 
 PRODUCT_NEGATIVE_TERMS_SQL = f"""
-WITH {_terms_ctes(_NEGATIVE_DOCS_SQL, "review_id, product")},
+WITH {terms_ctes(NEGATIVE_DOCS_SQL, "review_id, product")},
 stats AS (SELECT product, count(*) AS negative_rows,
                  count_if(review_text IS NOT NULL AND review_text <> '') AS texts
           FROM review_predictions WHERE sentiment = 'Negative' GROUP BY product),

@@ -19,6 +19,7 @@ from revlens.operators import evaluation, features, solver
 from revlens.operators import model as model_ops
 from revlens.operators.cleaning import clean_reviews
 from revlens.session import new_work_dir
+from revlens.sources import saved_models
 from revlens.sources.sinks import write_json, write_table
 from revlens.sources.tables import REVIEW_EXPORT, review_export, review_predictions, scoring_requests, table_path
 
@@ -45,8 +46,22 @@ def _fit_key(spark: SparkSession, tables_dir: str, holdout: bool) -> tuple:
     return spark.sparkContext.applicationId, tables_dir, version, holdout
 
 
+def train_model(train: DataFrame, folder: str) -> model_ops.SentimentModel:
+    """Vocabulary, class weights and classifier from the given rows of R and nothing else."""
+    docs = write_table(features.training_documents(train), f"{folder}/train_documents")
+    vocabulary = write_table(features.tfidf_vocabulary(docs, train.count()), f"{folder}/vocabulary")
+    weights = features.tfidf_weights(docs, vocabulary)
+    instances = write_table(model_ops.training_instances(docs, weights, features.class_weights(train)),
+                            f"{folder}/instances")
+    coefs, intercepts = solver.fit(instances, len(LABELS), vocabulary.count())
+    return model_ops.SentimentModel(vocabulary, model_ops.coefficient_table(coefs, vocabulary), intercepts.tolist())
+
+
 def fit(spark: SparkSession, tables_dir: str, holdout: bool = True, folder: str | None = None) -> FittedRun:
-    """Clean the export, split (or train on all of R), build features and fit the classifier."""
+    """Clean the export, split (or train on all of R), build features and fit the classifier.
+
+    A model that left rows out for testing becomes the current one of `tables_dir`.
+    """
     key = _fit_key(spark, tables_dir, holdout)
     if folder is None and key in _FITS:
         return _FITS[key]
@@ -57,18 +72,13 @@ def fit(spark: SparkSession, tables_dir: str, holdout: bool = True, folder: str
     else:
         split = reviews.withColumn("split", F.lit("train"))
     train = split.where(F.col("split") == "train")
-    train_rows = train.count()
-    train_docs = write_table(features.training_documents(train), f"{folder}/train_documents")
-    vocabulary = write_table(features.tfidf_vocabulary(train_docs, train_rows), f"{folder}/vocabulary")
-    weights = features.tfidf_weights(train_docs, vocabulary)
-    instances = write_table(model_ops.training_instances(train_docs, weights, features.class_weights(train)),
-                            f"{folder}/instances")
-    coefs, intercepts = solver.fit(instances, len(LABELS), vocabulary.count())
-    trained = model_ops.SentimentModel(vocabulary, model_ops.coefficient_table(coefs, vocabulary), intercepts.tolist())
+    trained = train_model(train, folder)
     model_dir = f"{folder}/model"
     trained.save(model_dir)
+    if holdout:
+        saved_models.publish(spark, tables_dir, model_dir)
     run = FittedRun(folder, reviews, split, trained, model_ops.SentimentModel.load(spark, model_dir), model_dir,
-                    train_rows)
+                    train.count())
     _FITS[key] = run
     return run
 
@@ -209,12 +219,37 @@ def metrics_json_export(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def score_new_text(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Score submitted texts with a saved model (by default the one trained on this folder's export)."""
-    model_dir = model_dir or fit(spark, tables_dir).model_dir
-    model = model_ops.SentimentModel.load(spark, model_dir)
+    """Score submitted texts with a saved model, by default the current one of `tables_dir`; nothing is fitted."""
+    model = model_ops.SentimentModel.load(spark, model_dir or saved_models.current(spark, tables_dir))
     return model_ops.score_requests(model, scoring_requests(spark, tables_dir))
 
 
+def train_and_score_new_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train (unless this session has) and save the model, then score the submitted texts with it."""
+    fit(spark, tables_dir)
+    return score_new_text(spark, tables_dir)
+
+
+def later_reviews_backtest(spark: SparkSession, tables_dir: str, cut: str = "2018-01-01",
+                           out_dir: str | None = None) -> DataFrame:
+    """Train on the reviews before `cut` and count, month by month, how many later ones are labelled right.
+
+    Later reviews have no part in vocabulary, weights or class weights.
+    """
+    out_dir = out_dir or new_work_dir(spark, "later_reviews_backtest")
+    reviews = write_table(clean_reviews(review_export(spark, tables_dir)), f"{out_dir}/reviews")
+    is_past = F.col("review_date") < F.lit(cut).cast("date")
+    past, later = reviews.where(is_past), reviews.where(~is_past)
+    counts = features.label_counts(past)
+    if len(counts) < 2:
+        raise ValueError(f"reviews before {cut} must have at least two labels to train on; they have {sorted(counts)}")
+    majority = max(LABELS, key=lambda label: counts.get(label, 0))  # the first of equals
+    model = train_model(past, out_dir)
+    model.save(f"{out_dir}/model")
+    scored = later.join(model.score(features.documents(later)), "review_id")
+    return write_table(evaluation.monthly_hits(scored, majority), f"{out_dir}/months")
+
+
 def confusion_all_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs, _ = evaluation.store_pairs(review_predictions(spark, tables_dir))
     return evaluation.confusion(pairs)
