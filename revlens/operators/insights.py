@@ -17,13 +17,17 @@ def _rows(df: DataFrame, section, finding, subject, value, count) -> DataFrame:
                      count.cast("long").alias("review_count"))
 
 
-def business_insights(store: DataFrame) -> DataFrame:
-    """(section, finding, subject, value, review_count) rows; a finding without a source row is absent."""
-    overview = reports.sentiment_overview(store)
-    negative = reports.most_negative_groups(store)
-    positive = reports.most_positive_groups(store)
-    trend = reports.trend_change(store)
-    top_terms = terms.negative_terms(store, k=TOP_TERMS_IN_FINDINGS)
+def business_insights(counts: DataFrame, negative_terms: DataFrame) -> DataFrame:
+    """(section, finding, subject, value, review_count) rows; a finding without a source row is absent.
+
+    Takes the store's `grouped_counts` and its `negative_terms`, both read several times or
+    shared with other reports, so they should be written.
+    """
+    overview = reports.sentiment_overview(counts)
+    negative = reports.most_negative_groups(counts)
+    positive = reports.most_positive_groups(counts)
+    trend = reports.trend_change(counts)
+    top_terms = negative_terms.where(F.col("rank") <= TOP_TERMS_IN_FINDINGS)
     parts = [
         _rows(overview, "overall", "share", F.col("sentiment"), F.col("percentage"), F.col("review_count")),
         _rows(negative, F.col("level"), "most_negative", F.col("subject"), F.col("negative_percentage"),

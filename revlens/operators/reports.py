@@ -23,18 +23,45 @@ COUNT_COLUMNS = ("review_count", "negative_count", "neutral_count", "positive_co
 PERCENT_COLUMNS = ("negative_percentage", "neutral_percentage", "positive_percentage")
 
 
+# The groupings of `grouped_counts`, as Spark's grouping_id numbers them over GROUP_KEYS.
+GROUP_KEYS = ("category", "brand", "product", "month")
+GROUPINGS = {("category",): 0b0111, ("brand",): 0b1011, ("product", "brand", "category"): 0b0001, ("month",): 0b1110,
+             (): 0b1111}
+_GROUPING = "_grouping"
+
+
 def _label_count(label: str) -> Column:
     return F.count_if(F.col("sentiment") == label).alias(f"{label.lower()}_count")
 
 
+def _count_columns(with_rating: bool) -> list[Column]:
+    counts = [F.count(F.lit(1)).alias("review_count")] + [_label_count(lbl) for lbl in LABELS]
+    # Ratings carry one decimal: sum them as integer tenths to keep the mean exact.
+    return counts + [F.sum((F.col("rating") * 10).cast("long")).alias("_rating_tenths"),
+                     (F.count("rating") * 10).alias("_rated_tenths")] * with_rating
+
+
+def grouped_counts(store: DataFrame) -> DataFrame:
+    """The counts behind all scorecards, trends and shares, from one aggregation of the store.
+
+    Where a report below takes a store, it also takes this table. Write it first if several do.
+    """
+    return (store.withColumn("month", F.date_format("review_date", "yyyy-MM"))
+            .groupingSets([list(keys) for keys in GROUPINGS], *GROUP_KEYS)
+            .agg(F.grouping_id().alias(_GROUPING), *_count_columns(with_rating=True)))
+
+
+def _with_month(store: DataFrame) -> DataFrame:
+    if _GROUPING in store.columns:
+        return store
+    return store.withColumn("month", F.date_format("review_date", "yyyy-MM"))
+
+
 def label_counts(df: DataFrame, keys: Sequence, with_rating: bool = False) -> DataFrame:
     """Per group: review_count and the count of each label (plus rating sums)."""
-    aggs = [F.count(F.lit(1)).alias("review_count")] + [_label_count(lbl) for lbl in LABELS]
-    if with_rating:
-        # Ratings carry one decimal: sum them as integer tenths to keep the mean exact.
-        aggs += [F.sum((F.col("rating") * 10).cast("long")).alias("_rating_tenths"),
-                 (F.count("rating") * 10).alias("_rated_tenths")]
-    return df.groupBy(*keys).agg(*aggs)
+    if _GROUPING in df.columns:
+        return df.where(F.col(_GROUPING) == GROUPINGS[tuple(keys)])
+    return df.groupBy(*keys).agg(*_count_columns(with_rating))
 
 
 def add_percentages(df: DataFrame) -> DataFrame:
@@ -101,13 +128,16 @@ def brand_scorecard_folded(store: DataFrame, min_reviews: int = MIN_REVIEWS) ->
 
 def monthly_trend(store: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:
     """Label counts and shares per calendar month (yyyy-MM) with enough reviews, in time order."""
-    monthly = store.withColumn("month", F.date_format("review_date", "yyyy-MM"))
-    out = _scorecard_unranked(monthly, ["month"], min_reviews, with_rating=False)
+    out = _scorecard_unranked(_with_month(store), ["month"], min_reviews, with_rating=False)
     return with_rank(out, [F.col("month").asc_nulls_first()])
 
 
 def sentiment_counts(store: DataFrame) -> DataFrame:
     """Rows per sentiment value present."""
+    if _GROUPING in store.columns:
+        labels = F.array(*[F.struct(F.lit(lbl).alias("sentiment"), F.col(f"{lbl.lower()}_count").alias("review_count"))
+                           for lbl in LABELS])
+        return label_counts(store, []).select(F.inline(labels)).where(F.col("review_count") > 0)
     return store.groupBy("sentiment").agg(F.count(F.lit(1)).alias("review_count"))
 
 
@@ -213,8 +243,7 @@ def most_positive_groups(store: DataFrame, min_reviews: int = MIN_REVIEWS) -> Da
 
 def trend_change(store: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:
     """Negative-share change between the first and last qualifying months (no row if none)."""
-    months = _scorecard_unranked(store.withColumn("month", F.date_format("review_date", "yyyy-MM")),
-                                 ["month"], min_reviews, with_rating=False).where(F.col("month").isNotNull())
+    months = _scorecard_unranked(_with_month(store), ["month"], min_reviews, with_rating=False).where(F.col("month").isNotNull())
     ends = months.agg(F.min("month").alias("first_month"), F.max("month").alias("last_month"),
                       F.min_by("negative_percentage", "month").alias("first_negative_percentage"),
                       F.max_by("negative_percentage", "month").alias("last_negative_percentage"))

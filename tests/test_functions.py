@@ -116,18 +116,24 @@ def test_overview_zero_fills(spark):
     assert got == {"Negative": (1, 25.0), "Neutral": (0, 0.0), "Positive": (3, 75.0)}
 
 
-@pytest.mark.parametrize("bodies,expected", [
-    (["Loose hinge rattles", "Hinge rattles", "cheap hinge"], {"hinge": 3, "rattles": 2, "hinge rattles": 2}),
-    ([], {}),
-    (["The hinge rattles"], {"hinge": 1, "hinge rattles": 1, "rattles": 1}),
-    (["The hinge rattles", "Hinge rattles"], {"hinge": 2, "hinge rattles": 2, "rattles": 2}),
-    (["torn strap", "dim lamp"], {}),
-])
-def test_negative_terms_small_corpora(spark, bodies, expected):
-    store = _store(spark, [("p", "b", "c", body, "Negative") for body in bodies]) if bodies else \
-        _store(spark, [("p", "b", "c", "fine", "Positive")])
-    got = {r.term: r["count"] for r in terms.negative_terms(store).collect()}
-    assert got == expected
+def _negative_terms(spark, bodies):
+    store = _store(spark, [("p", "b", "c", body, "Negative") for body in bodies] + [("p", "b", "c", "squeaky", "Positive")])
+    return [(r["rank"], r.term, r["count"]) for r in terms.negative_terms(store).orderBy("rank").collect()]
+
+
+def test_terms_of_one_text_among_several_do_not_count(spark):
+    assert _negative_terms(spark, ["squeaky squeaky squeaky wheel", "dull blade"]) == []
+    # A text that cleans down to nothing is still a second text.
+    assert _negative_terms(spark, ["squeaky wheel", "?! the"]) == []
+    # Null and empty bodies are no texts, so the only one sets its own floor.
+    assert _negative_terms(spark, ["squeaky squeaky", None, ""]) == [(1, "squeaky", 2), (2, "squeaky squeaky", 1)]
+
+
+def test_ties_at_the_last_rank_go_by_term(spark):
+    words = [f"part{i:02d}" for i in range(20)]
+    got = _negative_terms(spark, [" ".join(words)])  # 20 words and 19 pairs, each once
+    pairs = [f"{a} {b}" for a, b in zip(words, words[1:])]
+    assert got == [(rank, term, 1) for rank, term in enumerate(sorted(words + pairs)[:25], 1)]
 
 
 def test_floor_is_inclusive(spark):
