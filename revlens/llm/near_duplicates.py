@@ -1,18 +1,18 @@
 """Near-duplicate documents by order MinHash.
 
-A document's shingles of five words are labelled with their occurrence, so that repeats
-differ. Each of several sketches takes the few shingles with the smallest hashes and
-keeps them in the order of the text. Two documents agree in a sketch with a likelihood
-that falls with their edit distance, not just with the shingles they lack. In a short
-text a few changed words leave no shingle of five words, so short texts also get sketches
-of pairs of words and of single words. Documents that share a sketch are aligned word by
-word within a band.
+A document's pairs of neighbouring words are labelled with their occurrence, so that repeats
+differ. Each of several sketches takes the few pairs with the smallest hashes and keeps them
+in the order of the text. Two documents agree in a sketch with a likelihood that falls with
+their edit distance, not just with the pairs they lack. Documents that share a sketch are
+aligned word by word within a band.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
+from collections.abc import Iterator
 from math import floor
 
 import numpy as np
@@ -27,13 +27,13 @@ from revlens.llm.tables import written
 
 SKETCHES = 80
 # (words of a shingle, shingles picked for a sketch, words of the longest text that gets such sketches).
-# Long documents with 0.8 of their shingles in common agree in a sketch with a likelihood of 0.8 ** 11, so in at
-# least one of 80 in 999 of 1,000 cases; at 60 words in 995. With half of them in common, 1 pair in 25 becomes a
-# candidate.
-_KINDS = ((5, 11, None), (2, 3, 60), (1, 3, 20))
+# A fifth of the words may change, scattered over the text. That leaves hardly a run of five words, but 0.64 of the
+# pairs: 0.98 of such documents then agree in at least one sketch. Texts of up to 30 words have too few pairs for that.
+_KINDS = ((2, 4, None), (2, 2, 30))
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, SKETCHES, dtype=np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
 _UPPER = np.uint64(0xFFFFFFFF00000000)
 _PIECE = 1 << 13  # shingles hashed at a time, to bound memory
+_READ_WORDS = 1 << 18  # remembered while texts are compared
 _WORDS = re.compile(r"[^\W_]+")
 
 
@@ -96,17 +96,42 @@ def _sketched(text: str) -> F.Column:
     return sketch(text)
 
 
+class _Read:
+    """Texts as words, and as a set in which the n-th occurrence of a word is an element of its own."""
+
+    def __init__(self):
+        self.seen: dict[str, tuple[list[str], set]] = {}
+        self.size = 0
+
+    def __call__(self, text: str) -> tuple[list[str], set]:
+        found = self.seen.get(text)
+        if found is None:
+            tokens, times = words(text), Counter()
+            bag = set()
+            for word in tokens:
+                times[word] += 1
+                bag.add(word if times[word] == 1 else (word, times[word]))
+            if self.size > _READ_WORDS:
+                self.seen.clear()
+                self.size = 0
+            found = self.seen[text] = tokens, bag
+            self.size += len(tokens)
+        return found
+
+
 def _aligned(similarity: float):
     @F.pandas_udf("boolean")
-    def near(left: pd.Series, right: pd.Series) -> pd.Series:
-        out, last, tokens = [], None, None
-        for a, b in zip(left, right):
-            if a is not last and a != last:
-                last, tokens = a, words(a)
-            other = words(b)
-            limit = floor((1 - similarity) * max(len(tokens), len(other)) + 1e-9)
-            out.append(within(tokens, other, limit) is not None)
-        return pd.Series(out, dtype=bool)
+    def near(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        read = _Read()
+        for left, right in batches:
+            out = []
+            for a, b in zip(left, right):
+                (x, in_x), (y, in_y) = read(a), read(b)
+                longest = max(len(x), len(y))
+                limit = floor((1 - similarity) * longest + 1e-9)
+                # Every word without a partner costs an edit, wherever it stands.
+                out.append(longest - len(in_x & in_y) <= limit and within(x, y, limit) is not None)
+            yield pd.Series(out, dtype=bool)
     return near
 
 
