@@ -55,7 +55,7 @@ def test_approx_cardinality_within_bound(spark, sf_mid):
 def test_approx_negative_terms_within_bound(spark, sf_mid):
     con = duck(sf_mid)
     exact_rows = con.execute(f"""
-        WITH {terms._terms_ctes(terms._NEGATIVE_DOCS_SQL)}
+        WITH {terms.terms_ctes(terms.NEGATIVE_DOCS_SQL)}
         SELECT term, count(*) FROM occ GROUP BY term""").fetchall()
     exact = Counter(dict(exact_rows))
     total = sum(exact.values())
