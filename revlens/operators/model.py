@@ -27,6 +27,7 @@ from revlens.operators.terms import with_terms
 
 TOP_TERMS = 20
 TOP_OVERALL = 30
+REASONS_K = 5
 
 
 def training_instances(docs: DataFrame, weights: DataFrame, class_weight: DataFrame) -> DataFrame:
@@ -105,6 +106,20 @@ def score_requests(model: "SentimentModel", requests: DataFrame) -> DataFrame:
     scored = model.score(request_documents(requests), key="request_id")
     return requests.select("request_id").join(scored, "request_id", "left")
 
+def prediction_reasons(model: "SentimentModel", requests: DataFrame, k: int = REASONS_K) -> DataFrame:
+    """(request_id, rank, term, contribution, predicted_sentiment): the k terms that speak most for each label given.
+
+    A term's contribution is its weight times the label's coefficient; only positive ones
+    count. Blank texts, and texts in which no term speaks for the label, have no rows.
+    """
+    docs = request_documents(requests).withColumnRenamed("request_id", "review_id")
+    place = F.array_position(F.array(*[F.lit(lbl) for lbl in LABELS]), F.col("predicted_sentiment")).cast("int")
+    most = Window.partitionBy("review_id").orderBy(F.desc("contribution"), "term")
+    return (tfidf_weights(docs, model.vocabulary).join(model.score(docs), "review_id")
+            .join(F.broadcast(model.coefficients.select("index", "coef")), "index")  # bounded by the vocabulary
+            .withColumn("contribution", F.col("weight") * F.element_at("coef", place)).where(F.col("contribution") > 0)
+            .withColumn("rank", F.row_number().over(most)).where(F.col("rank") <= k)
+            .select(F.col("review_id").alias("request_id"), "rank", "term", "contribution", "predicted_sentiment"))
 
 
 class SentimentModel:

@@ -230,6 +230,18 @@ def train_and_score_new_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_new_text(spark, tables_dir)
 
 
+def prediction_reasons(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The terms behind the label of each submitted text, by a saved model as in `score_new_text`."""
+    model = model_ops.SentimentModel.load(spark, model_dir or saved_models.current(spark, tables_dir))
+    return model_ops.prediction_reasons(model, scoring_requests(spark, tables_dir))
+
+
+def train_and_give_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train (unless this session has) and save the model, then name the terms behind each label."""
+    fit(spark, tables_dir)
+    return prediction_reasons(spark, tables_dir)
+
+
 def later_reviews_backtest(spark: SparkSession, tables_dir: str, cut: str = "2018-01-01",
                            out_dir: str | None = None) -> DataFrame:
     """Train on the reviews before `cut` and count, month by month, how many later ones are labelled right.

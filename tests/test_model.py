@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -124,6 +126,29 @@ def test_blank_requests_get_null(spark, sf_mid, fitted):
         assert (got[rid] is None) == blank, (rid, text)
 
 
+def test_reasons_add_up_to_the_label(spark, fitted):
+    """All contributions for a label and its intercept are its score; the positive ones are ranked."""
+    texts = ["great tablet, love it", "great tablet, love it", "battery died and the screen broke", " ", None, "zzzyx qqq"]
+    requests = spark.createDataFrame(list(enumerate(texts)), "request_id long, review_text string")
+    reasons = defaultdict(list)
+    for r in model_ops.prediction_reasons(fitted.model, requests, k=10 ** 6).orderBy("request_id", "rank").collect():
+        reasons[r.request_id].append((r.rank, r.term, r.contribution, r.predicted_sentiment))
+    assert set(reasons) <= {0, 1, 2} and reasons[0] and reasons[0] == reasons[1]
+    coefs = {r.term: r.coef for r in fitted.model.coefficients.collect()}
+    weights = defaultdict(dict)
+    docs = model_ops.request_documents(requests).withColumnRenamed("request_id", "review_id")
+    for r in features.tfidf_weights(docs, fitted.model.vocabulary).collect():
+        weights[r.review_id][r.term] = r.weight
+    for request in (0, 2):
+        scores = [b + sum(w * coefs[t][i] for t, w in weights[request].items()) for i, b in enumerate(fitted.model.intercepts)]
+        best = int(np.argmax(scores))
+        expected = sorted(((-w * coefs[t][best], t) for t, w in weights[request].items() if w * coefs[t][best] > 0))
+        assert [(t, label) for _, t, _, label in reasons[request]] == [(t, LABELS[best]) for _, t in expected]
+        assert np.allclose([c for _, _, c, _ in reasons[request]], [-c for c, _ in expected])
+    few = model_ops.prediction_reasons(fitted.model, requests, k=1)
+    assert sorted(r["rank"] for r in few.collect()) == [1] * len(reasons)
+
+
 def test_missing_model_fails_clearly(spark, scratch_dir):
     with pytest.raises(FileNotFoundError, match="vocabulary"):
         model_ops.SentimentModel.load(spark, scratch_dir + "/nothing")
