@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,11 +67,11 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with personal data and secrets replaced by made-up values of the same kind.
 
-    The key comes from the environment variable SURROGATE_KEY; without it a fixed one is
-    used, which keeps runs alike but hides nothing from those who know this code.
+    The key comes from the environment variable SURROGATE_KEY. Without it every run draws a
+    fresh one and forgets it, so nobody can reverse the surrogates, but runs differ.
     """
     docs = documents(spark, tables_dir).select("doc_id", "text")
-    return surrogates.replace_private(docs, os.environ.get("SURROGATE_KEY", "revlens"))
+    return surrogates.replace_private(docs, os.environ.get("SURROGATE_KEY") or secrets.token_hex(32))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,6 +41,7 @@ _CLASSES = ("aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
             "ÁÉÍÓÚÀÈÌÒÙÂÊÎÔÛÄËÏÖÜÃÕ", "ÇÑ", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
             "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ", "άέήίόύώ", "ΆΈΉΊΌΎΏ", "0123456789")
 _CLASS_OF = {ch: cls for cls in _CLASSES for ch in cls}
+_SYMBOLS = "!#$%&()*+-./<=>?@[]^_{|}~"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _NAMES = "|".join(sorted(_NAME_LIST, key=len, reverse=True))
@@ -143,6 +144,13 @@ class Surrogates:
             high, low = low, high ^ self._number("ip", str(step), str(low)) & 0xFFFF
         return ".".join(map(str, (high >> 8, high & 255, low >> 8, low & 255)))
 
+    def _symbol(self, at: int, ch: str) -> str:
+        """Another symbol for one of a secret without letters and digits; different ones stay different."""
+        if ch not in _SYMBOLS:
+            return ch
+        by = 1 + self._number("symbol", str(at)) % (len(_SYMBOLS) - 1)
+        return _SYMBOLS[(_SYMBOLS.index(ch) + by) % len(_SYMBOLS)]
+
     def _given(self, name: str) -> str:
         names = sorted(GIVEN_NAMES[_NAME_LIST[name]], key=lambda x: self._number("given", x))
         return names[(names.index(name) + 1) % len(names)]
@@ -167,7 +175,9 @@ class Surrogates:
             return value[:4] + self._walk(value[4:], lambda x: self._shift(x, "aws"))
         if kind == "secret":  # the label before the value stays
             at = re.match(r"(?s)[^:=]*[:=]\s*[\"']?", value).end()
-            return value[:at] + self.replace("hex", value[at:])
+            if any(ch in _CLASS_OF for ch in value[at:]):
+                return value[:at] + self.replace("hex", value[at:])
+            return value[:at] + "".join(map(self._symbol, range(len(value) - at), value[at:]))
         if kind == "hex" and re.fullmatch(r"[0-9a-f]+[\"']?", value):
             body = value.rstrip("\"'")
             return self._walk(body, self._hex) + value[len(body):]
