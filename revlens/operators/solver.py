@@ -9,6 +9,7 @@ doesn't converge on TF-IDF weights within any useful number of passes.
 
 from __future__ import annotations
 
+import warnings
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 
@@ -102,6 +103,9 @@ def minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start:
         if move @ change > 0:
             steps.append((move, change))
         at, value, gradient = there, value_there, gradient_there
+    if np.linalg.norm(gradient) > tolerance:
+        warnings.warn(f"stopped after {max_iter} steps with a gradient of {np.linalg.norm(gradient):.2g}, "
+                      f"above the tolerance of {tolerance:.2g}")
     return at
 
 

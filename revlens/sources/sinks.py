@@ -7,8 +7,6 @@ never leaves a half-written table that readers would pick up.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 
@@ -43,16 +41,6 @@ def read_csv(spark, path: str, schema) -> DataFrame:
             .csv(path))
 
 
-def write_csv_reports(frames: Mapping[str, DataFrame], folder: str) -> dict[str, str]:
-    """One headed CSV folder per named report; returns name -> path."""
-    paths = {}
-    for name, df in frames.items():
-        path = f"{folder.rstrip('/')}/{name}"
-        write_csv(df, path)
-        paths[name] = path
-    return paths
-
-
 def write_json(df: DataFrame, path: str) -> None:
     """JSON lines, nested structs and maps kept as JSON objects."""
     df.write.mode("errorifexists").option("ignoreNullFields", False).json(path)
