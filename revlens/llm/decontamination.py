@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from revlens.llm.edit_distance import best_match
 from revlens.llm.rolling import Substrings
 
-LEAST_BYTES = 30
 _FLAT = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 _FILTER_BITS = 22
 
@@ -39,39 +38,43 @@ class Items:
         self.items, pieces = [], []
         for name, text in items:
             flat = flattened(text).tobytes().strip()
-            if len(flat) < LEAST_BYTES:
+            if not flat:
                 continue
             budget = int(len(flat) * error_rate)
             cuts = np.linspace(0, len(flat), budget + 2).astype(int)
-            pieces += [(len(self.items), a, b - a) for a, b in zip(cuts, cuts[1:])]
+            pieces += [(len(self.items), a, b - a) for a, b in zip(cuts.tolist(), cuts[1:].tolist())]
             self.items.append((name, flat, budget))
-        self.size = min((p[2] for p in pieces), default=0)
-        self.index: dict[int, list[tuple[int, int, int]]] = {}
+        # One index for each power of two, so that a short piece doesn't shorten what the others are looked up by.
+        self.indexes: dict[int, tuple[dict[int, list[tuple[int, int, int]]], np.ndarray]] = {}
         for item, start, length in pieces:
-            piece = np.frombuffer(self.items[item][1][start:start + self.size], np.uint8)
-            self.index.setdefault(int(Substrings(piece).windows(self.size)[0]), []).append((item, start, length))
-        hashes = np.fromiter(self.index, np.uint64, len(self.index))
-        self.maybe = np.zeros(1 << _FILTER_BITS, bool)
-        self.maybe[hashes >> np.uint64(64 - _FILTER_BITS)] = True
+            size = 1 << length.bit_length() - 1
+            index, maybe = self.indexes.setdefault(size, ({}, np.zeros(1 << _FILTER_BITS, bool)))
+            piece = np.frombuffer(self.items[item][1][start:start + size], np.uint8)
+            found = int(Substrings(piece).windows(size)[0])
+            index.setdefault(found, []).append((item, start, length))
+            maybe[found >> 64 - _FILTER_BITS] = True
 
     def found(self, text: str | None) -> dict[int, int]:
         """The items that the whole text holds, each with its least number of edits."""
         data = flattened(text)
-        if not self.items or len(data) < self.size:
-            return {}
-        hashes = Substrings(data).windows(self.size)
-        body, out, tried = data.tobytes(), {}, set()
-        for at in np.flatnonzero(self.maybe[hashes >> np.uint64(64 - _FILTER_BITS)]).tolist():
-            for item, start, length in self.index.get(int(hashes[at]), ()):
-                name, flat, budget = self.items[item]
-                begin = at - start
-                if out.get(name) == 0 or (item, begin) in tried or body[at:at + length] != flat[start:start + length]:
-                    continue
-                tried.add((item, begin))
-                around = body[max(0, begin - budget):begin + len(flat) + budget]
-                edits = 0 if flat in around else best_match(flat, around)[0]
-                if edits <= budget:
-                    out[name] = min(edits, out.get(name, edits))
+        parts, body, out, tried = Substrings(data), data.tobytes(), {}, set()
+        for size, (index, maybe) in self.indexes.items():
+            hashes = parts.windows(size)
+            for at in np.flatnonzero(maybe[hashes >> np.uint64(64 - _FILTER_BITS)]).tolist():
+                for item, start, length in index.get(int(hashes[at]), ()):
+                    name, flat, budget = self.items[item]
+                    begin = at - start
+                    if out.get(name) == 0 or (item, begin) in tried or body[at:at + length] != flat[start:start + length]:
+                        continue
+                    tried.add((item, begin))
+                    if not budget:
+                        if {body[begin - 1:begin], body[begin + length:begin + length + 1]} <= {b"", b" "}:
+                            out[name] = 0
+                        continue
+                    around = body[max(0, begin - budget):begin + len(flat) + budget]
+                    edits = 0 if flat in around else best_match(flat, around)[0]
+                    if edits <= budget:
+                        out[name] = min(edits, out.get(name, edits))
         return out
 
 
@@ -93,8 +96,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05,
     """(key, item, edits) for every benchmark item that a document holds.
 
     An item counts as held if at most `error_rate` of its characters must change; case,
-    punctuation and spacing don't count. Items under 30 bytes are too short to tell from
-    chance and are not searched, nor are null ones. The benchmark is the stated query set:
+    punctuation and spacing don't count. Items too short for a single edit must be there as
+    whole words. Null items and those without letters or digits are never held. The benchmark is the stated query set:
     it is compared in blocks of `block_bytes`, each sent to all tasks and needing one pass
     over the documents. A null text holds nothing; an empty table gives an empty result.
     """
@@ -114,5 +117,5 @@ def find_items(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05,
 
 
 def without_items(docs: DataFrame, found: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
+    """The documents that hold no benchmark item, with all their columns. Rows without a key stay."""
     return docs.join(found.select(key), key, "left_anti")

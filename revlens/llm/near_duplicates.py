@@ -163,5 +163,5 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, key: str = "
 
 
 def first_of_each_group(docs: DataFrame, groups: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Only the document with the smallest key of each group, with all its columns."""
-    return docs.join(groups.filter(F.col(key) == F.col("group_id")).select(key), key, "left_semi")
+    """Only the document with the smallest key of each group, with all its columns. Rows without a key stay."""
+    return docs.join(groups.filter(F.col(key) != F.col("group_id")).select(key), key, "left_anti")

@@ -57,7 +57,7 @@ def mix(docs: DataFrame, weights, share: float = 1.0, max_epochs: float = 2.0, s
     `weights` maps the table of sources (source, source_size) to the same with a column
     weight. `share` is the size of the mix as a part of all words. Returns per document
     (key, source, size, source_size, target, taken); taken counts repeats. A source's
-    taken words equal its target to the word: the last document drawn is cut short.
+    taken words equal its target to the word: of the last document drawn only a part counts.
 
     A null text has size 0 and is never taken; null is a source of its own. Repeated keys
     are drawn together but counted each. An empty table gives an empty result. A source
@@ -92,16 +92,15 @@ def mix(docs: DataFrame, weights, share: float = 1.0, max_epochs: float = 2.0, s
                          (F.col("whole") * F.col("size") + once_more).cast("long").alias("taken"))
 
 
-def repeat_documents(docs: DataFrame, taken: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def repeat_documents(docs: DataFrame, taken: DataFrame, key: str = "doc_id") -> DataFrame:
     """The mix itself: each document as often as `taken` says, with the columns of `docs`.
 
-    A document taken for a part of its words keeps its first words up to that number.
-    Documents with no words are left out. Keys must be unique in `taken`.
+    Texts stay whole: the one document of a source that the mix takes for a part of its
+    words comes once more if that part is at least half, so a source misses its target by
+    at most half a document. Rows that share a key, or have none, come equally often.
+    Documents with no words are left out.
     """
-    words = taken.select(F.col(key).alias("_key"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    copies = F.ceil(F.col("_taken") / F.col("_size")).cast("int")
-    each = (docs.join(words.filter("_taken > 0"), docs[key] == F.col("_key"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))))
-    left = (F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")).cast("int")
-    head = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(f"({WORD})")), F.lit(1), left), " ")
-    return each.withColumn(text, F.when(left < F.col("_size"), head).otherwise(F.col(text))).select(docs.columns)
+    rates = (taken.groupBy(F.col(key).alias("_key"))
+             .agg(F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("_copies")).filter("_copies > 0"))
+    each = docs.join(rates, docs[key].eqNullSafe(F.col("_key")))
+    return each.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
