@@ -21,6 +21,8 @@ from revlens.llm.tables import written
 _SETS = 6
 _SET_SIZE = 4
 _SHORT = 8  # lines of up to so many words also count by their single words
+# The least `hash XOR mask` picks each feature with equal likelihood, and differs from mask to mask.
+_MASKS = [(i << 64) // (_SETS * _SET_SIZE) - (1 << 63) + 0x5DEECE66D1234567 // (i + 7) for i in range(_SETS * _SET_SIZE)]
 
 
 def normalised(line) -> F.Column:
@@ -31,13 +33,12 @@ def normalised(line) -> F.Column:
 def _minhashes(lines: DataFrame) -> DataFrame:
     """(line, m0, m1, ...) from (line, norm)."""
     tokens = F.split("norm", " ")
-    pairs = lines.select("line", (F.size(tokens) <= _SHORT).alias("short"), F.explode(F.arrays_zip(
-        tokens.alias("a"), F.slice(tokens, F.lit(2), F.size(tokens)).alias("b"))).alias("p"))
-    both = F.xxhash64("p.a", "p.b")
-    hashed = pairs.select("line", F.explode(F.when(F.col("short"), F.array(both, F.xxhash64("p.a")))
-                                            .otherwise(F.array(both))).alias("feature"))
-    return hashed.groupBy("line").agg(*(F.min(F.xxhash64("feature", F.lit(i))).alias(f"m{i}")
-                                        for i in range(_SETS * _SET_SIZE)))
+    pairs = lines.select("line", F.explode(F.arrays_zip(
+        tokens.alias("a"), F.slice(tokens, 2, 2**31 - 1).alias("b"))).alias("p")).select("line", F.xxhash64("p.a", "p.b").alias("f"))
+    singles = (lines.filter(F.regexp_count("norm", F.lit(" ")) < _SHORT)
+               .select("line", F.explode(tokens).alias("word")).select("line", F.xxhash64("word").alias("f")))
+    return pairs.unionByName(singles).groupBy("line").agg(
+        *(F.min(F.col("f").bitwiseXOR(F.lit(mask))).alias(f"m{i}") for i, mask in enumerate(_MASKS)))
 
 
 def _buckets(lines: DataFrame) -> DataFrame:
@@ -51,10 +52,11 @@ def _buckets(lines: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, places): the line numbers, from 0, to drop from each document that repeats lines.
 
-    Lines count as the same if at most 1 - `similarity` of their normalised characters must
-    change; groups join all that are linked. Lines that share few pairs of words, because
+    Lines count as the same if at most 1 - `similarity` of their words, or of their normalised
+    characters, must change; groups join all that are linked. Lines that share few pairs of words, because
     many of their words differ by a letter, may be missed. The occurrence with the smallest
-    key, then the first in its document, stays. Lines without letters or digits are never
+    key, then the first in its document, stays. Lines are not compared by characters if
+    twice that share of their words must change. Lines without letters or digits are never
     dropped. Rows need a key that no other row has.
     """
     lines = docs.select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("place", "body"))
@@ -63,11 +65,21 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id"
 
     distinct = written(lines.groupBy("line", "norm").agg(F.count("*").alias("n")), "distinct-lines")
 
-    def near(x: F.Column, y: F.Column) -> F.Column:
-        few = F.floor(F.greatest(x["size"], y["size"]) * F.lit(round(1 - similarity, 9))).cast("int")
-        return F.call_function("levenshtein", x["norm"], y["norm"], few) >= 0
+    def within(a: F.Column, b: F.Column, share: float, least: int) -> F.Column:
+        longest = F.greatest(F.length(a), F.length(b))
+        few = F.greatest(F.lit(least), F.floor(longest * F.lit(round(share, 9)))).cast("int")
+        return F.call_function("levenshtein", a, b, few) >= 0
 
-    texts = distinct.select(F.col("line").alias("id"), F.length("norm").alias("size"), "norm")
+    def near(x: F.Column, y: F.Column) -> F.Column:
+        # Words come first: comparing long lines by characters takes thousands of times as long.
+        few = 1 - similarity
+        return within(x["words"], y["words"], few, 0) | (
+            within(x["words"], y["words"], 2 * few, 1) & within(x["norm"], y["norm"], few, 0))
+
+    # One character of some 55,000 stands for each word.
+    codes = F.transform(F.split("norm", " "), lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(0xD700)) + 0x100), 4, "0"))
+    texts = distinct.select(F.col("line").alias("id"), F.length("norm").alias("size"), "norm",
+                            F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE").alias("words"))
     groups = link_candidates(_buckets(_minhashes(distinct)), texts, similarity, near)
     placed = lines.select("doc", "place", "line").join(groups.withColumnRenamed("id", "line"), "line", "left").select(
         "doc", "place", F.coalesce("root", "line").alias("root"))
@@ -85,7 +97,9 @@ def without_repeated_lines(docs: DataFrame, similarity: float = 0.8, key: str =
     drops = repeated_lines(docs, similarity, key, text).withColumnsRenamed({key: "_key", "places": "_places"})
     joined = docs.drop("lines_removed").join(drops, F.col(key) == F.col("_key"), "left")
     rest = F.array_except(F.sequence(F.lit(0), F.size(F.split(text, "\n")) - 1), "_places")
-    cut = F.array_join(F.transform(rest, lambda i: F.get(F.split(F.col(text), "\n"), i)), "\n")
+    # As the argument of a function the lines are split once, not again for each line that stays.
+    cut = F.transform(F.array(F.split(text, "\n")), lambda lines: F.array_join(
+        F.transform(rest, lambda i: F.get(lines, i)), "\n"))[0]
     body = F.when(F.col("_places").isNull(), F.col(text)).otherwise(cut)
     kept = [body.alias(c) if c == text else F.col(c) for c in docs.columns if c != "lines_removed"]
     return joined.select(*kept, F.coalesce(F.array_size("_places"), F.lit(0)).alias("lines_removed"))
