@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.parsing import LABELS
 from revlens.functions.text import is_blank, model_text
-from revlens.operators.features import tfidf_weights
+from revlens.operators.features import tfidf_vectors, tfidf_weights
 from revlens.operators.terms import with_terms
 
 TOP_TERMS = 20
@@ -30,18 +30,16 @@ TOP_OVERALL = 30
 REASONS_K = 5
 
 
-def training_instances(docs: DataFrame, weights: DataFrame, class_weight: DataFrame) -> DataFrame:
+def training_instances(docs: DataFrame, vocabulary: DataFrame, class_weight: DataFrame) -> DataFrame:
     """(review_id, label, weight, terms, values) per training document; label is its place in LABELS.
 
     A document without a known term has empty arrays. The arrays are bounded by the vocabulary size.
     """
-    entries = weights.groupBy("review_id").agg(F.collect_list(F.struct("index", "weight")).alias("_e"))
     label = F.array_position(F.array(*[F.lit(lbl) for lbl in LABELS]), F.col("sentiment")) - 1
     cw = class_weight.select("sentiment", F.col("weight").alias("_cw"))
-    return (docs.join(entries, "review_id", "left").join(F.broadcast(cw), "sentiment")
+    return (tfidf_vectors(docs, vocabulary).join(F.broadcast(cw), "sentiment")
             .select("review_id", label.cast("int").alias("label"), (F.col("_cw") * F.col("rows")).alias("weight"),
-                    F.coalesce(F.col("_e.index"), F.array().cast("array<int>")).alias("terms"),
-                    F.coalesce(F.col("_e.weight"), F.array().cast("array<double>")).alias("values")))
+                    F.col("vector.index").alias("terms"), F.col("vector.weight").alias("values")))
 
 
 def coefficient_table(coefs: np.ndarray, vocabulary: DataFrame) -> DataFrame:

@@ -50,8 +50,7 @@ def train_model(train: DataFrame, folder: str) -> model_ops.SentimentModel:
     """Vocabulary, class weights and classifier from the given rows of R and nothing else."""
     docs = write_table(features.training_documents(train), f"{folder}/train_documents")
     vocabulary = write_table(features.tfidf_vocabulary(docs, train.count()), f"{folder}/vocabulary")
-    weights = features.tfidf_weights(docs, vocabulary)
-    instances = write_table(model_ops.training_instances(docs, weights, features.class_weights(train)),
+    instances = write_table(model_ops.training_instances(docs, vocabulary, features.class_weights(train)),
                             f"{folder}/instances")
     coefs, intercepts = solver.fit(instances, len(LABELS), vocabulary.count())
     return model_ops.SentimentModel(vocabulary, model_ops.coefficient_table(coefs, vocabulary), intercepts.tolist())

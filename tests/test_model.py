@@ -85,9 +85,8 @@ def test_model_beats_majority_and_reloads(spark, fitted):
 def _matrices(run, docs):
     """(keys, features, labels, weights, coefficients, intercepts) of documents as plain arrays."""
     size = run.model.vocabulary.count()
-    weights = features.tfidf_weights(docs, run.model.vocabulary)
     class_weight = features.class_weights(run.split.where("split = 'train'"))
-    rows = model_ops.training_instances(docs, weights, class_weight).collect()
+    rows = model_ops.training_instances(docs, run.model.vocabulary, class_weight).collect()
     x = np.zeros((len(rows), size))
     for i, r in enumerate(rows):
         x[i, r["terms"]] = r["values"]

@@ -53,6 +53,13 @@ def test_per_review_steps_reuse_the_review_partitioning(spark, sf_small):
     assert len(shuffles) == 2, shuffles
 
 
+def test_documents_are_weighed_where_they_are(spark):
+    docs = spark.createDataFrame([("k", ["great", "great", "tablet"])], "review_id string, terms array<string>")
+    vocab = spark.createDataFrame([("great", 0, 1.0)], "term string, index int, idf double")
+    text = plan(features.tfidf_weights(docs, vocab))
+    assert "Exchange" not in text and "Sort" not in text, text
+
+
 def test_review_terms_shuffles_texts_once(spark, sf_small):
     text = plan(terms.review_terms(review_predictions(spark, sf_small)))
     shuffles = [line for line in text.splitlines() if "Exchange" in line]
