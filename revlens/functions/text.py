@@ -9,7 +9,7 @@ inside whole-stage code generation with no Python worker.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The 318-word English stop list used by common TF-IDF vectorizers, in
@@ -104,6 +104,22 @@ def ngram_terms(tokens: Column) -> Column:
     return F.concat(tokens, bigrams)
 
 
+def counted_terms(docs: DataFrame, terms: str = "terms") -> DataFrame:
+    """Add `counts`, an array of (term, occurrences), for the term array of each row.
+
+    Equal terms are neighbours in the sorted array, so each starts where it differs from the
+    one before. Nothing leaves the row; the steps are columns so that each is evaluated once.
+    """
+    sorted_terms = F.col("_sorted")
+    starts = F.array_compact(F.transform(
+        sorted_terms, lambda t, i: F.when((i == 0) | (t != F.get(sorted_terms, i - 1)), i)))
+    counts = F.zip_with("_starts", F.slice("_starts", 2, F.size("_starts")), lambda start, following: F.struct(
+        F.get(sorted_terms, start).alias("term"),
+        (F.coalesce(following, F.size(sorted_terms)) - start).cast("long").alias("occurrences")))
+    return (docs.withColumn("_sorted", F.sort_array(terms)).withColumn("_starts", starts)
+            .withColumn("counts", counts).drop("_sorted", "_starts"))
+
+
 def is_blank(c) -> Column:
     """True for null, empty or white-space-only text (any Unicode white space)."""
     col = _col(c)

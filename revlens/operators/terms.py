@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.text import model_text, model_text_sql, ngram_terms, term_tokens
+from revlens.functions.text import counted_terms, model_text, model_text_sql, ngram_terms, term_tokens
 from revlens.operators.ranking import top_k
 
 MAX_TERMS = 5000
@@ -37,13 +37,12 @@ def review_terms(store: DataFrame) -> DataFrame:
     """(review_id, term, occurrences) for every term of every stored review.
 
     Reviews are hash-partitioned by review_id before tokenising: the one shuffle
-    moves each text once, instead of moving every (review_id, term) pair, and the
-    per-review term counts then need no further exchange.
+    moves each text once, instead of moving every (review_id, term) pair. Terms are
+    counted inside each review's array, so no table of pairs is hashed or sorted.
     """
     texts = store.select("review_id", "review_title", "review_text").repartition("review_id")
-    docs = with_terms(review_model_text(texts))
-    return (docs.select("review_id", F.explode("terms").alias("term"))
-            .groupBy("review_id", "term").agg(F.count(F.lit(1)).alias("occurrences")))
+    docs = with_terms(review_model_text(texts)).groupBy("review_id").agg(F.flatten(F.collect_list("terms")).alias("terms"))
+    return counted_terms(docs).select("review_id", F.inline("counts"))
 
 
 def negative_reviews(store: DataFrame, product: str | None = None) -> DataFrame:

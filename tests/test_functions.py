@@ -146,3 +146,9 @@ def test_floor_is_inclusive(spark):
 def test_values_with_a_line_break_do_not_parse(spark, raw):
     assert one(spark, parsing.parse_rating, raw) is None
     assert one(spark, parsing.parse_review_date, raw) is None
+
+
+def test_terms_are_counted_inside_their_row(spark):
+    rows = [(0, ["b", "a", "b", "a b", "b"]), (1, []), (2, ["a"])]
+    got = text.counted_terms(spark.createDataFrame(rows, "id int, terms array<string>")).orderBy("id").collect()
+    assert [[tuple(c) for c in r.counts] for r in got] == [[("a", 1), ("a b", 1), ("b", 3)], [], [("a", 1)]]
