@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 from pyspark.sql import Row
 
@@ -38,6 +40,13 @@ def test_a_block_without_any_term_has_only_intercepts():
     assert np.allclose(loss[1:].reshape(3, 4)[:, :3], 0) and np.allclose(loss[1:].reshape(3, 4)[:, 3], [-4 / 3, 2 / 3, 2 / 3])
 
 
+def test_a_block_holds_each_entry_once_in_few_bytes():
+    """Every pass sends all blocks to Python, so their size sets its time."""
+    instances = _instances(5000, 200)
+    entries = sum(len(r.terms) for r in instances)
+    assert len(pickle.dumps(solver._block(instances))) < 10 * entries + 25 * len(instances)
+
+
 def test_passes_grow_slower_than_the_rows(spark, monkeypatch):
     """A hundred times the weight, as from a hundred times the rows, takes less than four times the passes."""
     passes = []
