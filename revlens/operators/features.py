@@ -9,9 +9,11 @@ weights count every row.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections.abc import Callable
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -165,27 +167,45 @@ def tfidf_vocabulary(train_docs: DataFrame, train_rows: int, max_features: int =
                        "df", "total_count", idf.alias("idf"))
 
 
+def weigher(vocabulary: DataFrame) -> Callable[[pa.Array], tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]]:
+    """For tasks: from an array of term lists, the row, term, vocabulary index and weight of every known term, by row.
+
+    Weights are sublinear TF x IDF, L2-normalised by row. The vocabulary is bounded by its feature cap, so
+    every task gets all of it.
+    """
+    rows = vocabulary.select("term", "index", "idf").collect()
+    known = vocabulary.sparkSession.sparkContext.broadcast((
+        pa.array([r["term"] for r in rows], pa.string()), np.array([r["index"] for r in rows], np.int64), np.array([r["idf"] for r in rows], np.float64)))
+
+    def weigh(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
+        terms, index, idf = known.value
+        place = pc.index_in(pc.list_flatten(texts), value_set=terms, skip_nulls=True)
+        place = place.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        row = pc.list_parent_indices(texts).to_numpy(zero_copy_only=False).astype(np.int64)[place >= 0]
+        entries, times = np.unique(row * max(len(terms), 1) + place[place >= 0], return_counts=True)
+        row, place = np.divmod(entries, max(len(terms), 1))
+        raw = (1.0 + np.log(times)) * idf[place]
+        return row, terms.take(pa.array(place)), index[place], raw / np.sqrt(np.bincount(row, raw * raw, len(texts)))[row]
+
+    return weigh
+
+
 def tfidf_vectors(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add `vector`: the arrays term, index and weight of a document's sublinear TF x IDF, L2-normalised.
 
-    Terms outside the vocabulary are dropped; a document with none of them has empty arrays. The
-    vocabulary is bounded by its feature cap, so every task gets all of it, and each document is
-    weighed where it is: its terms are neither shuffled nor sorted.
+    Terms outside the vocabulary are dropped; a document with none of them has empty arrays. Each
+    document is weighed where it is: its terms are neither shuffled nor sorted.
     """
-    rows = vocabulary.select("term", "index", "idf").collect()
-    known = vocabulary.sparkSession.sparkContext.broadcast({r["term"]: (r["index"], r["idf"]) for r in rows})
-
-    @F.pandas_udf("term array<string>, index array<int>, weight array<double>")
-    def weigh(texts: pd.Series) -> pd.DataFrame:
-        found, out = known.value, []
-        for terms in texts:
-            counts = Counter(t for t in (() if terms is None else terms) if t in found)
-            raw = [(1.0 + math.log(n)) * found[t][1] for t, n in counts.items()]
-            norm = math.sqrt(sum(r * r for r in raw))
-            out.append((list(counts), [found[t][0] for t in counts], [r / norm for r in raw]))
-        return pd.DataFrame(out, columns=["term", "index", "weight"])
-
-    return docs.withColumn("vector", weigh("terms"))
+    weigh = weigher(vocabulary)
+
+    @F.arrow_udf("term array<string>, index array<int>, weight array<double>")
+    def vectors(texts: pa.Array) -> pa.Array:
+        row, term, index, weight = weigh(texts)
+        starts = pa.array(np.searchsorted(row, np.arange(len(texts) + 1)), pa.int32())
+        parts = {"term": term, "index": pa.array(index, pa.int32()), "weight": pa.array(weight, pa.float64())}
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(starts, p) for p in parts.values()], list(parts))
+
+    return docs.withColumn("vector", vectors("terms"))
 
 
 def tfidf_weights(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:

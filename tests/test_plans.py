@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from revlens.operators import cleaning, features, products, reports, store, terms
+from revlens.operators import cleaning, features, model, products, reports, store, terms
 from revlens.sources.tables import review_export, review_predictions
 
 PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonMapInArrow")
@@ -64,3 +64,12 @@ def test_review_terms_shuffles_texts_once(spark, sf_small):
     text = plan(terms.review_terms(review_predictions(spark, sf_small)))
     shuffles = [line for line in text.splitlines() if "Exchange" in line]
     assert len(shuffles) == 1 and "hashpartitioning(review_id" in shuffles[0], shuffles
+
+
+def test_reviews_are_scored_without_shuffling_their_terms(spark):
+    docs = spark.createDataFrame([("a", ["good", "good", "odd"]), ("b", ["bad"]), ("c", [])], "review_id string, terms array<string>")
+    vocabulary = spark.createDataFrame([("bad", 0, 1.0), ("good", 1, 2.0)], "term string, index int, idf double")
+    coefs = spark.createDataFrame([(0, [3.0, 0.0, -3.0]), (1, [-3.0, 0.0, 3.0])], "index int, coef array<double>")
+    scored = model.score_documents(docs, vocabulary, coefs, [0.0, 1.0, 0.0])
+    assert dict(scored.collect()) == {"a": "Positive", "b": "Negative", "c": "Neutral"}
+    assert "Exchange" not in plan(scored) and "Generate" not in plan(scored)
