@@ -11,7 +11,8 @@ from revlens.operators import store as store_ops
 from revlens.operators.cleaning import clean_reviews
 from revlens.plans import model_jobs, runs, store_jobs, store_reports
 from revlens.sources import saved_models, snapshots
-from revlens.sources.tables import prediction_updates, review_export, review_export_archive, review_predictions
+from revlens.sources.tables import (PREDICTION_UPDATES, prediction_updates, review_export, review_export_archive,
+                                    review_predictions, table_path)
 from tests.oracle import assert_matches_sql, normalized
 
 
@@ -29,6 +30,22 @@ def test_batch_accounts_match_sql_and_leave_the_merged_store(spark, request, whi
         label: n for label, n in (("Negative", last.negative_count), ("Neutral", last.neutral_count), ("Positive", last.positive_count)) if n}
 
 
+def test_batch_runs_keep_two_of_their_stores_and_all_older_ones(spark, sf_small, scratch_dir):
+    tables, root = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "store")
+    four = prediction_updates(spark, sf_small).withColumn("batch_id", F.pmod(F.monotonically_increasing_id(), F.lit(4)))
+    four.write.parquet(table_path(tables, PREDICTION_UPDATES))
+    snapshots.commit(review_predictions(spark, sf_small), root)
+    assert store_jobs.store_batch_runs(spark, tables, out_dir=scratch_dir).count() == 4
+    assert snapshots.committed_versions(spark, root) == [1, 4, 5]
+
+
+def test_few_changes_leave_the_stored_rows_where_they_are(spark, sf_small):
+    updates = prediction_updates(spark, sf_small)
+    few = store_ops.winning_rows(updates).limit(5).localCheckpoint()
+    merged = store_ops.with_changes(review_predictions(spark, sf_small), few.hint("broadcast"))
+    assert "Exchange hashpartitioning" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeating_the_latest_run_changes_nothing(spark, sf_small, scratch_dir):
     updates = prediction_updates(spark, sf_small)
     before = normalized(store_jobs.merge_into_store(spark, sf_small, updates, scratch_dir).collect())
