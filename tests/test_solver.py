@@ -65,3 +65,41 @@ def test_passes_grow_slower_than_the_rows(spark, monkeypatch):
         solver.fit(spark.createDataFrame([(a, b * times, c, d) for a, b, c, d in rows],
                                          "label int, weight double, terms array<int>, values array<double>").coalesce(1), 3, 200)
     assert passes[1] < 4 * passes[0], passes
+
+
+def test_terms_that_occur_together_do_not_slow_the_fit(spark, monkeypatch):
+    """Made-up phrases: each brings the same three terms, so that only their sum is known well, the better the more rows."""
+    passes = []
+    minimise = solver.minimise
+
+    def counting(objective, *args):
+        def counted(at):
+            passes.append(1)
+            return objective(at)
+        return minimise(counted, *args)
+
+    monkeypatch.setattr(solver, "minimise", counting)
+    draw = np.random.default_rng(11)
+    rows = []
+    for _ in range(3000):
+        phrases = np.unique((40 * draw.random(4) ** 2).astype(int))
+        found = np.unique(np.concatenate([3 * phrases, 3 * phrases + 1, 3 * phrases + 2, draw.integers(0, 120, 2)]))
+        label = int(phrases[0] % 3) if draw.random() < 0.7 else int(draw.integers(3))
+        rows.append((label, 300.0, found.tolist(), (draw.uniform(0.5, 1.5, len(found)) / len(found) ** 0.5).tolist()))
+    solver.fit(spark.createDataFrame(rows, "label int, weight double, terms array<int>, values array<double>").coalesce(1), 3, 120)
+    assert len(passes) < 40, len(passes)
+
+
+def test_joint_curvature_holds_that_of_each_term():
+    block = solver._block(_instances(60, 8))
+    coefs = np.random.default_rng(5).normal(size=(3, 9))
+    single = solver.block_curvature(block, coefs).reshape(3, 9).mean(0)
+    chosen = np.array([6, 0, 3, 8])
+    joint = solver.block_joint_curvature(block, coefs, chosen)
+    assert np.allclose(np.diag(joint), single[chosen]) and np.allclose(joint, joint.T)
+
+
+def test_inverse_of_a_positive_definite_matrix():
+    table = np.random.default_rng(7).normal(size=(30, 12))
+    matrix = np.einsum("ij,ik->jk", table, table) + np.diag(np.arange(12.0))
+    assert np.allclose(np.einsum("ij,jk->ik", solver._inverse(matrix), matrix), np.eye(12))
