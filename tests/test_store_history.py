@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from revlens.llm.tables import written
 from revlens.operators import store as store_ops
 from revlens.operators.cleaning import clean_reviews
 from revlens.plans import model_jobs, runs, store_jobs, store_reports
 from revlens.sources import saved_models, snapshots
+from revlens.sources.sinks import write_table
 from revlens.sources.tables import (PREDICTION_UPDATES, prediction_updates, review_export, review_export_archive,
                                     review_predictions, table_path)
 from tests.oracle import assert_matches_sql, normalized
@@ -102,3 +105,21 @@ def test_later_reviews_have_no_part_in_the_backtest_model(spark, sf_small, scrat
     assert all(r.negative_found <= min(r.negative_count, r.correct_count) <= r.review_count for r in months[0])
     with pytest.raises(ValueError, match="at least two labels"):
         model_jobs.later_reviews_backtest(spark, sf_small, cut="1990-01-01")
+
+
+def test_written_tables_leave_no_shuffle_files(spark, scratch_dir):
+    disks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffled() -> set[str]:
+        return {f for disk in disks for _, _, files in os.walk(disk) for f in files if f.startswith("shuffle_")}
+
+    counts = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    before, settings = shuffled(), spark.conf.getAll
+    write_table(counts, os.path.join(scratch_dir, "table"))
+    snapshots.commit(counts, os.path.join(scratch_dir, "versions"))
+    written(counts, "counts")
+    patience = time.monotonic() + 20  # Spark removes them in the background
+    while shuffled() - before and time.monotonic() < patience:
+        time.sleep(0.1)
+    assert shuffled() <= before
+    assert spark.conf.getAll == settings
